@@ -319,13 +319,13 @@ def action_outbox(spark, data_dir, policy=STANDARD_POLICY,
 
 def update_rows(spark, data_dir) -> DataFrame:
     """Tasks with their latest create response applied: new backup id (null included) and
-    update time."""
+    update time. Tasks without a response keep their stored values."""
     from snapwarden.sources.snapshots import update_rows as apply_changes
     t = _t(spark, data_dir)
     changes = lifecycle.create_responses(t.api_log).select(
         F.col("task_id").alias("id"), F.col("response_backup_id").alias("backup_id"),
         F.col("response_at").alias("updated_at"))
-    return apply_changes(t.tasks, changes, ["backup_id", "updated_at"]).select(
+    return apply_changes(t.raw("tasks"), changes, ["backup_id", "updated_at"]).select(
         "id", "backup_id", "backup_status", "updated_at")
 
 

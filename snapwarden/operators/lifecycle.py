@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapwarden.functions.text import (ERROR_DETAIL_CHARS, backup_name, first_chars,
-                                       nonempty)
+                                       nonempty, or_none)
 from snapwarden.operators.common import latest_by, left_join_nonnull, with_membership
 from snapwarden.policy import (COMPLETED, FAILED, FAILED_BACKDATE_SECONDS, INIT,
                                NO_BASE_FOR_INCREMENTAL, PLANNED, WIP, Policy)
@@ -78,7 +78,7 @@ def apply_dispatch_results(tasks: DataFrame, api_log: DataFrame, policy: Policy)
     o = F.col("outcome")
     name = backup_name("instance_name", "volume_name", policy.as_of_epoch_seconds)
     reason = F.format_string("Backup (name: %s) creation for the volume %s failled. %s",
-                             name, F.col("volume_id"),
+                             name, or_none("volume_id"),
                              first_chars(F.coalesce(err, F.lit("")), ERROR_DETAIL_CHARS))
     return (init.withColumn("outcome", outcome)
             .select("id", "outcome",
@@ -134,9 +134,9 @@ def reconcile_tasks(tasks: DataFrame, projects: DataFrame, remote_backups: DataF
                .otherwise("completed"))
     o = F.col("outcome")
     reason = (F.when(o == "prefailed", F.format_string(
-                  "The backup creation for the volume %s was prefailed.", F.col("volume_id")))
+                  "The backup creation for the volume %s was prefailed.", or_none("volume_id")))
               .when(o == "failed", F.format_string(
-                  "The status of backup for the volume %s is error.", F.col("volume_id"))))
+                  "The status of backup for the volume %s is error.", or_none("volume_id"))))
     return (wip.withColumn("outcome", outcome)
             .select("id", "outcome",
                     F.when(o.isin("prefailed", "failed"), _int(FAILED))
@@ -177,10 +177,10 @@ def cancel_timed_out_tasks(tasks: DataFrame, projects: DataFrame, remote_backups
                .otherwise("timed_out"))
     o = F.col("outcome")
     reason = (F.when(o == "cancel_failed", F.format_string(
-                  "Backup %s deletion failed. Need delete manually: %s", F.col("backup_id"),
+                  "Backup %s deletion failed. Need delete manually: %s", or_none("backup_id"),
                   first_chars("delete_error", ERROR_DETAIL_CHARS)))
               .when(o == "timed_out", F.format_string(
-                  "Cancel backup %s because of timeout.", F.col("backup_id"))))
+                  "Cancel backup %s because of timeout.", or_none("backup_id"))))
     return (wip.withColumn("outcome", outcome)
             .select("id", "outcome",
                     F.when(o != "dropped", _int(FAILED)).alias("backup_status"),
