@@ -54,7 +54,7 @@ def purge_reported_tasks(tasks: DataFrame, reports: DataFrame) -> DataFrame:
     """Tasks left once reports went out: all but the COMPLETED and FAILED tasks of the
     reported projects."""
     reported = reports.select("project_id")
-    finished = F.col("backup_status").isin(COMPLETED, FAILED)
+    finished = F.coalesce(F.col("backup_status").isin(COMPLETED, FAILED), F.lit(False))
     return (tasks.where(~finished | F.col("project_id").isNull())
             .unionByName(tasks.where(finished & F.col("project_id").isNotNull())
                          .join(reported, "project_id", "left_anti")))
