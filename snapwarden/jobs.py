@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapwarden.functions.text import short_backup_id
-from snapwarden.operators import access, history, inventory, lifecycle, reporting, retention
+from snapwarden.operators import (access, history, inventory, lifecycle, reporting, retention,
+                                  task_events)
 from snapwarden.operators.common import with_membership
 from snapwarden.plans import backup_cycle, outbox, reports, retention_sweep
 from snapwarden.policy import PLANNED, WIP, Policy
 from snapwarden.sources.tables import Tables
+from snapwarden.streaming import runs, task_feed
 
 STANDARD_POLICY = Policy(as_of=datetime(2027, 1, 1))
 # The report job's settings: reports twice a day, no sender configured (log only).
@@ -550,3 +552,65 @@ def deletion_guard(spark, data_dir) -> DataFrame:
     t = _t(spark, data_dir)
     guard = t.api_log.where(F.col("kind") == "guard").select("call_id", "backup_id")
     return access.deletion_guard(guard, t.backups)
+
+
+# --- task status feed -----------------------------------------------------------------
+
+# Timeout from a task's first event to its outcome, and the streams' watermark delay.
+TASK_TIMEOUT_SECONDS = 300
+FEED_WATERMARK_SECONDS = 600
+FEED_FILES = "task_events*.parquet"
+
+
+def _feed_events(spark, data_dir) -> DataFrame:
+    """The whole feed deduplicated with the batch rules (the catch-up view)."""
+    return task_events.dedupe_events(_t(spark, data_dir).task_events)
+
+
+def _tracked(spark, data_dir, policy) -> tuple[runs.FeedRun, DataFrame]:
+    run = runs.new_run(spark, "track")
+    runs.run_to_end(runs.start_dedupe(spark, run, data_dir, FEED_FILES))
+    runs.run_to_end(runs.start_track(spark, run, TASK_TIMEOUT_SECONDS,
+                                     f"{FEED_WATERMARK_SECONDS} seconds"))
+    merged = task_feed.merge_outcomes(runs.streamed_outcomes(spark, run),
+                                      _feed_events(spark, data_dir), policy.as_of,
+                                      TASK_TIMEOUT_SECONDS, FEED_WATERMARK_SECONDS)
+    return run, merged
+
+
+def dedupe_task_events_stream(spark, data_dir) -> DataFrame:
+    """The feed ingested once: one row per event id, earliest delivery, status normalised.
+    Runs the streaming dedupe to the end of the feed and returns its output table."""
+    run = runs.new_run(spark, "dedupe")
+    runs.run_to_end(runs.start_dedupe(spark, run, data_dir, FEED_FILES))
+    return runs.deduplicated_events(spark, run)
+
+
+def task_status_counts_stream(spark, data_dir) -> DataFrame:
+    """Running event and task counts per project and status, after the whole feed."""
+    run = runs.new_run(spark, "counts")
+    runs.run_to_end(runs.start_dedupe(spark, run, data_dir, FEED_FILES))
+    runs.run_to_end(runs.start_counts(spark, run))
+    return task_feed.status_counts_from_batches(spark, run.triples)
+
+
+def track_tasks_stream(spark, data_dir, policy=STANDARD_POLICY) -> DataFrame:
+    """One outcome per task: the stream's outcomes, with tasks it could not settle exactly
+    (late events, still open at the end) settled by the batch rules."""
+    _, merged = _tracked(spark, data_dir, policy)
+    return merged.select("task_id", "outcome", "final_status", "backup_id", "settled_at")
+
+
+def report_windows_stream(spark, data_dir, policy=STANDARD_POLICY) -> DataFrame:
+    """Settled tasks per project and UTC day. The windows stream runs over the streamed
+    outcomes; the result counts the final (merged) outcomes."""
+    run, merged = _tracked(spark, data_dir, policy)
+    runs.run_to_end(runs.start_windows(spark, run))
+    return task_feed.final_windows(merged)
+
+
+def task_duration_quantiles(spark, data_dir, policy=STANDARD_POLICY) -> DataFrame:
+    """Approximate median and 95th percentile of time to outcome per project."""
+    outcomes = task_events.task_outcomes(_feed_events(spark, data_dir), policy.as_of,
+                                         TASK_TIMEOUT_SECONDS)
+    return task_events.duration_quantiles(outcomes)

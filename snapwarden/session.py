@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC wall clock, adaptive execution (runtime broadcast of
@@ -32,11 +34,41 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables and streaming checkpoints there, so they must live on
-    storage every executor and a restarted driver can reach. The setting is required.
+    storage every executor and a restarted driver can reach. On a cluster the setting is
+    required; a local-mode session without it gets a fresh temporary folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        path = tempfile.mkdtemp(prefix="snapwarden-")
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers, as ``--py-files`` would.
+
+    Jobs with pandas stages call this; it zips the package once per Spark context into the
+    checkpoint folder and adds it with ``addPyFile``. Nothing happens when the package is
+    installed on the executors already.
+    """
+    import importlib.util
+    import shutil
+    import uuid
+    from pathlib import Path
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    _SHIPPED.add(id(sc))
+    package_dir = Path(importlib.util.find_spec("snapwarden").origin).parent
+    target = f"{checkpoint_dir(spark)}/snapwarden-package-{uuid.uuid4().hex}"
+    archive = shutil.make_archive(target, "zip", root_dir=package_dir.parent,
+                                  base_dir=package_dir.name)
+    sc.addPyFile(archive)
