@@ -41,10 +41,11 @@ _EPOCH = datetime(1970, 1, 1)
 
 def read_feed(spark: SparkSession, folder: str, files: str = "*.parquet",
               max_files_per_trigger: int | None = None) -> DataFrame:
-    """The feed's Parquet files in ``folder`` whose names match ``files``, as a stream with
-    the declared schema. New files are picked up in arrival order."""
+    """The feed's Parquet files under ``folder`` (sub-folders included) whose names match
+    ``files``, as a stream with the declared schema. New files are picked up in arrival
+    order."""
     reader = (spark.readStream.schema(SCHEMAS["task_events"])
-              .option("pathGlobFilter", files))
+              .option("pathGlobFilter", files).option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
