@@ -8,6 +8,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from snapwarden.operators.common import with_membership
+
 # Fields each table may be filtered on.
 FILTERABLE_FIELDS = {
     "backups": ("volume_id", "backup_id", "project_id", "backup_completed", "instance_id",
@@ -120,12 +122,8 @@ def deletion_guard(requests: DataFrame, backups: DataFrame) -> DataFrame:
     Repeated checks with one ``call_id`` are copies and count once.
     """
     checks = requests.groupBy("call_id").agg(F.first("backup_id").alias("backup_id"))
-    owned = (backups.select("backup_id").where(F.col("backup_id").isNotNull()).distinct()
-             .withColumn("_owned", F.lit(True)))
-    joined = (checks.where(F.col("backup_id").isNotNull()).join(owned, "backup_id", "left")
-              .unionByName(checks.where(F.col("backup_id").isNull())
-                           .withColumn("_owned", F.lit(None).cast("boolean"))))
+    flagged = with_membership(checks, backups, "backup_id", "_owned")
     decision = (F.when(F.col("backup_id").isNull(), "invalid")
                 .when(F.col("_owned"), "deny")
                 .otherwise("allow"))
-    return joined.select("call_id", "backup_id", decision.alias("decision"))
+    return flagged.select("call_id", "backup_id", decision.alias("decision"))

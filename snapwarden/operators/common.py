@@ -4,35 +4,47 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+# Join keys never start with a NUL character, so a salted stand-in for a missing key
+# matches nothing.
+_MISSING_KEY_PREFIX = "\u0000"
+
+
+def spread_missing_key(df: DataFrame, key: str) -> Column:
+    """``df[key]``, or for rows without one a unique stand-in that matches no real key.
+
+    Used as a join key, rows with a null key then spread over all shuffle partitions
+    instead of meeting in one, in a single pass over ``df``. The stand-in hashes the
+    frame's first column (each table's row key), so no other column has to be read.
+    """
+    first = next(f.name for f in df.schema.fields if not isinstance(f.dataType, T.MapType))
+    salt = F.concat(F.lit(_MISSING_KEY_PREFIX), F.xxhash64(F.col(first)).cast("string"))
+    return F.coalesce(F.col(key), salt)
 
 
 def with_membership(left: DataFrame, right: DataFrame, key: str, flag: str,
                     right_key: str | None = None) -> DataFrame:
     """``left`` plus a boolean ``flag``: does ``left[key]`` occur in ``right[right_key]``?
 
-    Null keys never match. Rows with a null key skip the join altogether, so a table where
-    many rows lack the key does not pile them into one shuffle partition.
+    Null keys never match, and they spread over partitions (see
+    :func:`spread_missing_key`).
     """
     right_key = right_key or key
-    keys = (right.select(F.col(right_key).alias(key)).where(F.col(key).isNotNull())
+    keys = (right.select(F.col(right_key).alias("_join_key")).where(F.col("_join_key").isNotNull())
             .distinct().withColumn(flag, F.lit(True)))
-    matched = left.where(F.col(key).isNotNull()).join(keys, key, "left")
-    unmatched = left.where(F.col(key).isNull()).withColumn(flag, F.lit(None).cast("boolean"))
-    return (matched.unionByName(unmatched)
-            .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
+    joined = (left.withColumn("_join_key", spread_missing_key(left, key))
+              .join(keys, "_join_key", "left").drop("_join_key"))
+    return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 def left_join_nonnull(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """``left.join(right, key, "left")`` where left rows with a null key bypass the shuffle.
-
-    ``right`` must hold at most one row per key.
-    """
-    extra = [c for c in right.columns if c != key]
-    matched = left.where(F.col(key).isNotNull()).join(right, key, "left")
-    unmatched = left.where(F.col(key).isNull())
-    for c in extra:
-        unmatched = unmatched.withColumn(c, F.lit(None).cast(right.schema[c].dataType))
-    return matched.unionByName(unmatched)
+    """``left.join(right, key, "left")`` where left rows with a null key spread over the
+    shuffle instead of meeting in one partition. ``right`` holds at most one row per key."""
+    renamed = right.withColumnRenamed(key, "_join_key")
+    return (left.withColumn("_join_key", spread_missing_key(left, key))
+            .join(renamed, "_join_key", "left").drop("_join_key"))
 
 
 def latest_by(value_cols: list[str], order: list[str | Column]) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapwarden.functions.text import nonempty
-from snapwarden.operators.common import floor_seconds_between, latest_by
+from snapwarden.operators.common import floor_seconds_between, latest_by, left_join_nonnull
 
 # Problems ``validate_catalog`` reports, in the order they are listed.
 CATALOG_PROBLEMS = ("null_backup_id", "repeated_backup_id", "null_volume", "null_instance",
@@ -130,17 +130,14 @@ def validate_catalog(backups: DataFrame, as_of) -> DataFrame:
     """Every catalog row with its list of problems (empty when it passes).
 
     A backup id held by more than one row fails all of them. Repeats are found with an
-    aggregate over non-empty ids only, so rows without an id never meet in one partition.
+    aggregate over non-empty ids only; rows without an id spread over the join.
     """
     bid = F.col("backup_id")
     repeated = (backups.where(nonempty(bid)).groupBy("backup_id")
                 .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
                 .select("backup_id", F.lit(True).alias("_repeated")))
     keyed = backups.withColumn("_key", F.when(nonempty(bid), bid))
-    flagged = (keyed.where(F.col("_key").isNotNull())
-               .join(repeated.withColumnRenamed("backup_id", "_key"), "_key", "left")
-               .unionByName(keyed.where(F.col("_key").isNull())
-                            .withColumn("_repeated", F.lit(None).cast("boolean"))))
+    flagged = left_join_nonnull(keyed, repeated.withColumnRenamed("backup_id", "_key"), "_key")
     as_of_col = F.lit(as_of).cast("timestamp_ntz")
     checks = {
         "null_backup_id": ~nonempty(bid),
