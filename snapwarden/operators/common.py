@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,3 +69,89 @@ def floor_seconds_between(start: str | Column, end: str | Column) -> Column:
     e = F.col(end) if isinstance(end, str) else end
     micros = F.timestamp_diff("MICROSECOND", s, e)
     return F.floor(micros / F.lit(1000000)).cast("long")
+
+
+# A group with more rows than this is split across tasks by :func:`group_sequence`.
+HOT_GROUP_ROWS = 5_000_000
+
+
+def group_sequence(df: DataFrame, group_cols: list[str], order: list[Column],
+                   running: dict[str, Column] | None = None,
+                   hot_group_rows: int | None = None) -> DataFrame:
+    """``df`` plus ``seq`` (1-based row number within each group in ``order``) and, for each
+    ``running`` entry, its running sum within the group up to and including the row.
+
+    One aggregate finds the largest group. When no group exceeds ``hot_group_rows``
+    (default :data:`HOT_GROUP_ROWS`) this is
+    a window partitioned by the group. Otherwise rows are range-partitioned on group and
+    order, so a hot group spans several tasks; rows are numbered within each (partition,
+    group), and each partition's offset within a group comes from a table of the
+    per-partition totals of groups that span partitions. A range boundary cuts at most one
+    group, so that table has at most two rows per partition, which is what makes
+    broadcasting it safe. The range-partitioned rows are checkpointed to the shared
+    checkpoint folder so every branch sees the same partitions. ``order`` must be a total
+    order within a group; null group values form one group.
+    """
+    running = running or {}
+    hot_group_rows = HOT_GROUP_ROWS if hot_group_rows is None else hot_group_rows
+    largest = (df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_rows"))
+               .agg(F.max("_rows")).first()[0] or 0)
+    if largest <= hot_group_rows:
+        w = Window.partitionBy(*group_cols).orderBy(*order)
+        out = df.withColumn("seq", F.row_number().over(w).cast("int"))
+        frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        for name, value in running.items():
+            out = out.withColumn(name, F.sum(value).over(frame))
+        return out
+    return _split_group_sequence(df, group_cols, order, running)
+
+
+def _split_group_sequence(df, group_cols, order, running):
+    from snapwarden.session import checkpoint_dir
+
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_dir(spark))
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    values = [c.alias(f"_run_{name}") for name, c in running.items()]
+    ranged = (df.select("*", *values)
+              .repartitionByRange(n, *[F.col(g) for g in group_cols], *order)
+              .withColumn("_part", F.spark_partition_id())
+              .checkpoint(eager=True))
+    frame = (Window.partitionBy("_part", *group_cols).orderBy(*order)
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = ranged.withColumn("seq", F.row_number().over(Window.partitionBy(
+        "_part", *group_cols).orderBy(*order)))
+    for name in running:
+        local = local.withColumn(name, F.sum(f"_run_{name}").over(frame))
+    totals = ranged.groupBy(*group_cols, "_part").agg(
+        F.count(F.lit(1)).alias("_n"), *[F.sum(f"_run_{name}").alias(f"_s_{name}")
+                                         for name in running])
+    spanning = (totals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_parts"))
+                .where(F.col("_parts") > 1).drop("_parts"))
+    span_totals = totals.join(spanning, _null_safe(totals, spanning, group_cols), "left_semi")
+    before = (Window.partitionBy(*group_cols).orderBy("_part")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = span_totals.select(
+        *[F.col(g).alias(f"_g_{g}") for g in group_cols], F.col("_part").alias("_g_part"),
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"),
+        *[F.coalesce(F.sum(f"_s_{name}").over(before), F.lit(0)).alias(f"_off_{name}")
+          for name in running])
+    cond = F.col("_part") == F.col("_g_part")
+    for g in group_cols:
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_g_{g}"))
+    joined = local.join(F.broadcast(offsets), cond, "left")
+    out = joined.withColumn("seq", (F.col("seq") + F.coalesce("_off_n", F.lit(0))).cast("int"))
+    for name in running:
+        out = out.withColumn(name, F.col(name) + F.coalesce(F.col(f"_off_{name}"), F.lit(0)))
+    return out.drop("_part", "_g_part", "_off_n", *[f"_g_{g}" for g in group_cols],
+                    *[f"_off_{name}" for name in running], *[f"_run_{name}" for name in running])
+
+
+def _null_safe(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
+    cond = None
+    for c in cols:
+        term = left[c].eqNullSafe(right[c])
+        cond = term if cond is None else cond & term
+    return cond

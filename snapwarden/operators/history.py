@@ -1,10 +1,10 @@
 """The backup catalog read as per-volume histories: backup modes, incremental chains,
 restore points, gaps between backups, and the catalog's own consistency.
 
-Per-volume orderings use windows partitioned by ``volume_id``: one volume's history is a
-few backups a day, so a window partition stays small even when one tenant owns a large
-share of the catalog. Per-volume results that need only the extreme row use ``max_by``
-aggregates, which combine map-side.
+Per-volume orderings (chain numbers, steps, gaps, runs) go through
+:func:`~snapwarden.operators.common.group_sequence`, which splits a group holding a large
+share of the catalog across tasks. Per-volume results that need only the extreme row use
+``max_by`` aggregates, which combine map-side.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapwarden.functions.text import nonempty
-from snapwarden.operators.common import floor_seconds_between, latest_by, left_join_nonnull
+from snapwarden.operators.common import (floor_seconds_between, group_sequence, latest_by,
+                                         left_join_nonnull)
 
 # Problems ``validate_catalog`` reports, in the order they are listed.
 CATALOG_PROBLEMS = ("null_backup_id", "repeated_backup_id", "null_volume", "null_instance",
@@ -50,11 +51,10 @@ def completed_chains(backups: DataFrame) -> DataFrame:
     rows at or before each row, so rows before the first full are chain 0. Failed rows
     are not part of any chain.
     """
-    w = (Window.partitionBy("volume_id").orderBy("created_at", "id")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (backups.where(F.col("backup_completed") == 1)
-            .withColumn("is_full", is_full())
-            .withColumn("chain", F.sum(F.col("is_full").cast("int")).over(w).cast("int")))
+    done = backups.where(F.col("backup_completed") == 1).withColumn("is_full", is_full())
+    chained = group_sequence(done, ["volume_id"], [F.col("created_at"), F.col("id")],
+                             {"chain": F.col("is_full").cast("int")})
+    return chained.withColumn("chain", F.col("chain").cast("int")).drop("seq")
 
 
 def last_good_backup(backups: DataFrame, as_of) -> DataFrame:
@@ -76,14 +76,12 @@ def restore_chains(backups: DataFrame) -> DataFrame:
     Members are the rows of that backup's chain up to it, in chain order; ``complete`` is
     true when the chain starts at a full.
     """
-    chains = completed_chains(backups).where(F.col("volume_id").isNotNull())
-    by_volume = Window.partitionBy("volume_id")
-    last = chains.withColumn("_last_chain", F.max("chain").over(by_volume))
-    members = last.where(F.col("chain") == F.col("_last_chain"))
-    step = Window.partitionBy("volume_id").orderBy("created_at", "id")
-    return members.select(
-        "volume_id", F.row_number().over(step).cast("int").alias("step"), "id", "backup_id",
-        (F.col("chain") >= 1).alias("complete"))
+    chains = completed_chains(backups.where(F.col("volume_id").isNotNull()))
+    last = chains.groupBy("volume_id").agg(F.max("chain").alias("chain"))
+    members = chains.join(last, ["volume_id", "chain"], "left_semi")
+    stepped = group_sequence(members, ["volume_id"], [F.col("created_at"), F.col("id")])
+    return stepped.select("volume_id", F.col("seq").alias("step"), "id", "backup_id",
+                          (F.col("chain") >= 1).alias("complete"))
 
 
 def orphan_incrementals(backups: DataFrame) -> DataFrame:
@@ -95,13 +93,19 @@ def orphan_incrementals(backups: DataFrame) -> DataFrame:
 
 def rpo_gaps(backups: DataFrame, long_gap_seconds: int = 36 * 3600) -> DataFrame:
     """Per volume with two or more completed backups: the longest gap between consecutive
-    ones in whole seconds, and how many gaps exceed ``long_gap_seconds``."""
-    w = Window.partitionBy("volume_id").orderBy("created_at", "id")
+    ones in whole seconds, and how many gaps exceed ``long_gap_seconds``.
+
+    Consecutive rows are paired by their sequence number within the volume, an equi-join
+    on ``(volume_id, seq)`` that spreads a long history over many tasks.
+    """
     done = (backups.where((F.col("backup_completed") == 1) & F.col("volume_id").isNotNull())
-            .select("volume_id", "id", "created_at")
-            .withColumn("_prev", F.lag("created_at").over(w)))
+            .select("volume_id", "id", "created_at"))
+    seq = group_sequence(done, ["volume_id"], [F.col("created_at"), F.col("id")])
+    prev = seq.select("volume_id", (F.col("seq") + 1).alias("seq"),
+                      F.col("created_at").alias("_prev"))
+    paired = seq.join(prev, ["volume_id", "seq"], "left")
     gap_micros = F.timestamp_diff("MICROSECOND", F.col("_prev"), F.col("created_at"))
-    return (done.groupBy("volume_id")
+    return (paired.groupBy("volume_id")
             .agg(F.count(F.lit(1)).alias("backup_count"),
                  F.max(floor_seconds_between("_prev", "created_at")).alias("max_gap_seconds"),
                  F.count_if(gap_micros > F.lit(long_gap_seconds * 1000000))
@@ -115,12 +119,11 @@ def chain_depth_audit(backups: DataFrame, depth: int = 2) -> DataFrame:
     Each full (or null ``incremental``) row starts a new segment; a run's length is the
     number of incrementals in its segment.
     """
-    w = (Window.partitionBy("volume_id").orderBy("id")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     inc = F.coalesce(F.col("incremental"), F.lit(False))
-    segs = (backups.where(F.col("volume_id").isNotNull())
-            .select("volume_id", "id", inc.alias("_inc"))
-            .withColumn("_seg", F.sum((~F.col("_inc")).cast("int")).over(w)))
+    rows = (backups.where(F.col("volume_id").isNotNull())
+            .select("volume_id", "id", inc.alias("_inc")))
+    segs = group_sequence(rows, ["volume_id"], [F.col("id")],
+                          {"_seg": (~F.col("_inc")).cast("int")})
     runs = segs.groupBy("volume_id", "_seg").agg(F.count_if("_inc").alias("_run"))
     return (runs.groupBy("volume_id").agg(F.max("_run").cast("int").alias("longest_run"))
             .where(F.col("longest_run") > depth))

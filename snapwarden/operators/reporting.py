@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapwarden.functions.text import format_time, html_escape, nonempty
+from snapwarden.operators.common import group_sequence
 from snapwarden.operators.inventory import opted_in_servers
 from snapwarden.policy import COMPLETED, FAILED, LOG_ONLY_SENDER, Policy
 from snapwarden.sources.schemas import QUOTA_DOCUMENT
@@ -157,11 +158,11 @@ def report_lines(tasks: DataFrame, projects: DataFrame, servers: DataFrame,
     lines = (tasks.where(s.isin(COMPLETED, FAILED))
              .join(reported, "project_id", "left_semi")
              .withColumn("section", F.when(s == COMPLETED, "success").otherwise("failure")))
-    w = Window.partitionBy("project_id", "section").orderBy("id")
     success = F.col("section") == "success"
     mode = F.when(success, F.when(F.col("incremental") == F.lit(True), "Incremental")
                   .otherwise("Full"))
-    lines = (lines.withColumn("line_no", F.row_number().over(w).cast("int"))
+    lines = (group_sequence(lines, ["project_id", "section"], [F.col("id")])
+             .withColumnRenamed("seq", "line_no")
              .withColumn("mode", mode)
              .withColumn("backup_id", F.when(success, F.col("backup_id")))
              .withColumn("reason", F.when(~success, F.col("reason"))))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from snapwarden.functions.durations import (PART_NAMES, duration_cutoff, duration_parts,
                                             subtract_duration)
-from snapwarden.operators.common import left_join_nonnull, with_membership
+from snapwarden.operators.common import group_sequence, left_join_nonnull, with_membership
 from snapwarden.operators.history import completed_chains
 from snapwarden.policy import Policy
 
@@ -78,28 +78,32 @@ def expired_backups(backups: DataFrame, servers: DataFrame, policy: Policy) -> D
 def deletion_order(expired: DataFrame) -> DataFrame:
     """Adds ``delete_rank``: 1 for the newest expired backup of each instance (null is one
     group), by ``created_at`` descending, ties by ``id`` ascending."""
-    w = Window.partitionBy("instance_id").orderBy(F.col("created_at").desc(), F.col("id"))
-    return expired.withColumn("delete_rank", F.row_number().over(w).cast("int"))
+    ranked = group_sequence(expired, ["instance_id"], [F.col("created_at").desc(), F.col("id")])
+    return ranked.withColumnRenamed("seq", "delete_rank")
 
 
 def protect_chains(backups: DataFrame, servers: DataFrame, policy: Policy) -> DataFrame:
     """Expired completed backups, with ``held`` true when a later row of the same volume and
     chain survives: deleting them would orphan that incremental.
 
-    The chain number is a running count of fulls; "a later row survives" is a suffix
-    ``bool_or`` over the chain's rows after the current one. Both windows partition by
-    volume, so the second reuses the first one's shuffle.
+    The chain number is a running count of fulls. "A later row survives" compares each
+    expired row with the latest surviving row of its (volume, chain), an aggregate that
+    combines map-side, joined back on volume and chain.
     """
     completed = backups.where(F.col("backup_completed") == 1)
     dated = completed_chains(attach_retention(completed, servers, policy))
     dated = dated.withColumn("_expired", F.coalesce(F.col("created_at") < F.col("cutoff"),
                                                     F.lit(False)))
-    later = (Window.partitionBy("volume_id", "chain").orderBy("created_at", "id")
-             .rowsBetween(1, Window.unboundedFollowing))
-    return (dated.withColumn("held", F.coalesce(F.bool_or(~F.col("_expired")).over(later),
-                                                F.lit(False)))
-            .where("_expired")
-            .select("id", "volume_id", "chain", "held"))
+    alive = (dated.where(~F.col("_expired"))
+             .groupBy("volume_id", "chain")
+             .agg(F.max(F.struct("created_at", "id")).alias("_latest_alive"))
+             .select(F.col("volume_id").alias("_v"), F.col("chain").alias("_c"),
+                     "_latest_alive"))
+    expired = dated.where("_expired")
+    cond = F.col("volume_id").eqNullSafe(F.col("_v")) & (F.col("chain") == F.col("_c"))
+    joined = expired.join(alive, cond, "left")
+    held = F.coalesce(F.col("_latest_alive") > F.struct("created_at", "id"), F.lit(False))
+    return joined.select("id", "volume_id", "chain", held.alias("held"))
 
 
 def retention_actions(expired: DataFrame, projects: DataFrame,
