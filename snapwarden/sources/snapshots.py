@@ -56,10 +56,18 @@ def assign_ids(rows: DataFrame, order: list[str | Column], after: int,
     should be a total order so reruns agree), each row takes its position within its
     partition, and per-partition offsets come from a count table with one row per
     partition, which is the only thing broadcast. Ids are dense: ``after + 1`` onward.
+    The sorted rows are checkpointed to the shared checkpoint folder first, so positions
+    and counts are read from the same partitions.
     """
+    from snapwarden.session import checkpoint_dir
+
+    sc = rows.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_dir(rows.sparkSession))
     sorted_rows = (rows.orderBy(*order)
                    .withColumn("_part", F.spark_partition_id())
-                   .withColumn("_mono", F.monotonically_increasing_id()))
+                   .withColumn("_mono", F.monotonically_increasing_id())
+                   .checkpoint(eager=True))
     # monotonically_increasing_id puts the partition index in the upper 31 bits and the
     # row's position within the partition in the lower 33.
     pos = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)
