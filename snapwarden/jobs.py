@@ -614,3 +614,21 @@ def task_duration_quantiles(spark, data_dir, policy=STANDARD_POLICY) -> DataFram
     outcomes = task_events.task_outcomes(_feed_events(spark, data_dir), policy.as_of,
                                          TASK_TIMEOUT_SECONDS)
     return task_events.duration_quantiles(outcomes)
+
+
+def plan_backups_stream(spark, data_dir, policy=STANDARD_POLICY) -> DataFrame:
+    """Backup planning run as a stream over server snapshot files: each micro-batch of
+    servers is planned against the current catalog and tasks; returns the planned tasks."""
+    from snapwarden.streaming import planning
+
+    t = _t(spark, data_dir)
+    run = runs.new_run(spark, "planning")
+    out = f"{run.root}/planned"
+    query = planning.start_planning(
+        spark, data_dir, "servers*.parquet",
+        lambda: {"projects": t.projects, "volumes": t.volumes, "backups": t.backups,
+                 "tasks": t.tasks},
+        policy, out, run.checkpoint("planning"))
+    runs.run_to_end(query)
+    return (spark.read.parquet(out)
+            .select(*backup_cycle.PLANNED_TASK_COLUMNS))

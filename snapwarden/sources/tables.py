@@ -18,6 +18,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_table_jdbc(spark: SparkSession, url: str, name: str, table: str,
+                    properties: dict[str, str], lower_id: int, upper_id: int,
+                    partitions: int) -> DataFrame:
+    """Read a service table from a live database over JDBC, split into ``partitions``
+    parallel range reads on ``id`` between ``lower_id`` and ``upper_id``, and shaped to the
+    table's declared schema (missing columns become typed nulls)."""
+    raw = spark.read.jdbc(url, table, column="id", lowerBound=lower_id, upperBound=upper_id,
+                          numPartitions=partitions, properties=properties)
+    schema = SCHEMAS[name]
+    return raw.select(*[
+        (F.col(f.name) if f.name in raw.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in schema.fields])
+
+
 def task_backup_id(col: str | Column = "backup_id") -> Column:
     """A task's backup id with the stored ``NULL`` marker read as a real null."""
     c = F.col(col) if isinstance(col, str) else col

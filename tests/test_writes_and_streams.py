@@ -227,3 +227,29 @@ def test_late_event_is_settled_by_the_catch_up(spark, scratch_dir):
     merged = task_feed.merge_outcomes(streamed, task_events.dedupe_events(df), POLICY.as_of)
     assert {r["task_id"]: r["outcome"] for r in merged.collect()} == {
         1: "completed", 2: "failed", 3: "timed_out"}
+
+
+def test_planning_stream_over_snapshots_equals_batch_planning(spark, scratch_dir):
+    from snapwarden.streaming import planning
+
+    t = Tables(spark, str(data_root() / "sf0.01"))
+    folder = _fresh(scratch_dir, "snapshots")
+    out = _fresh(scratch_dir, "planned")
+    checkpoint = _fresh(scratch_dir, "planning-checkpoint")
+
+    def current():
+        return {"projects": t.projects, "volumes": t.volumes, "backups": t.backups,
+                "tasks": t.tasks}
+
+    halves = t.servers.randomSplit([0.5, 0.5], seed=11)
+    for i, half in enumerate(halves):
+        half.coalesce(1).write.parquet(f"{folder}/snapshot{i}")
+        planning.start_planning(spark, folder, "*.parquet", current, POLICY, out,
+                                checkpoint).awaitTermination()
+    # A restart with nothing new plans nothing again.
+    planning.start_planning(spark, folder, "*.parquet", current, POLICY, out,
+                            checkpoint).awaitTermination()
+    streamed = spark.read.parquet(out).drop("batch_id")
+    batch = backup_cycle.plan_backups(t.servers, t.projects, t.volumes, t.backups, t.tasks,
+                                      POLICY).select(*backup_cycle.PLANNED_TASK_COLUMNS)
+    assert sorted(streamed.select(*batch.columns).collect()) == sorted(batch.collect())
