@@ -316,7 +316,7 @@ def action_outbox(spark, data_dir, policy=STANDARD_POLICY,
     sweep = retention_sweep.plan_retention(t.backups, t.servers, t.projects, t.remote_backups,
                                            policy)
     return outbox.action_outbox(dispatched, reconciled, timed_out,
-                                retention_sweep.retention_delete_requests(sweep), t.tasks)
+                                retention_sweep.retention_delete_requests(sweep))
 
 
 def update_rows(spark, data_dir) -> DataFrame:

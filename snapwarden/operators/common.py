@@ -57,12 +57,6 @@ def latest_by(value_cols: list[str], order: list[str | Column]) -> Column:
     return F.max_by(F.struct(*value_cols), ordering)
 
 
-def earliest_by(value_cols: list[str], order: list[str | Column]) -> Column:
-    """Aggregate: the struct of ``value_cols`` from the row with the smallest ``order``."""
-    ordering = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
-    return F.min_by(F.struct(*value_cols), ordering)
-
-
 def floor_seconds_between(start: str | Column, end: str | Column) -> Column:
     """Whole seconds from ``start`` to ``end``, rounded down (also when negative)."""
     s = F.col(start) if isinstance(start, str) else start

@@ -154,7 +154,7 @@ def validate_catalog(backups: DataFrame, as_of) -> DataFrame:
                                              F.lit(False)),
     }
     problems = F.array_sort(F.filter(
-        F.array(*[F.when(cond, F.lit(code)) for code, cond in checks.items()]),
+        F.array(*[F.when(checks[code], F.lit(code)) for code in CATALOG_PROBLEMS]),
         lambda x: x.isNotNull()))
     return flagged.withColumn("problems", problems).drop("_key", "_repeated")
 

@@ -38,11 +38,6 @@ def explode_attachments(servers: DataFrame) -> DataFrame:
                     F.col("att.id").alias("volume_id"), F.col("att.name").alias("volume_name")))
 
 
-def known_servers(servers: DataFrame, projects: DataFrame) -> DataFrame:
-    """Servers whose project is in the project listing."""
-    return servers.join(projects.select("project_id"), "project_id", "left_semi")
-
-
 def join_inventory(projects: DataFrame, servers: DataFrame, volumes: DataFrame) -> DataFrame:
     """Attached volumes with their server, project and status.
 

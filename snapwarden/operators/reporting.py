@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from snapwarden.functions.text import format_time, html_escape, nonempty
 from snapwarden.operators.common import group_sequence
 from snapwarden.operators.inventory import opted_in_servers
-from snapwarden.policy import COMPLETED, FAILED, LOG_ONLY_SENDER, Policy
+from snapwarden.policy import COMPLETED, FAILED, Policy
 from snapwarden.sources.schemas import QUOTA_DOCUMENT
 
 # Quota bands: above the first bound is RED, above the second YELLOW, otherwise GREEN.
@@ -245,7 +245,3 @@ def missed_report_days(spark: SparkSession, report_log: DataFrame, first_day: da
             .where((F.col("report_day") >= F.lit(first_day)) & F.col("_last").isNull())
             .select("report_day", "previous_report_at"))
 
-
-def report_log_row(policy: Policy) -> dict:
-    """Values of the report-log row written for each report sent."""
-    return {"sender": policy.sender or LOG_ONLY_SENDER, "created_at": policy.as_of}

@@ -11,7 +11,7 @@ OUTBOX_COLUMNS = ("action", "source", "task_id", "backup_id", "volume_id", "proj
                   "name", "incremental", "force")
 
 
-def create_requests(dispatched: DataFrame, tasks: DataFrame) -> DataFrame:
+def create_requests(dispatched: DataFrame) -> DataFrame:
     """Create requests (``force`` true) for dispatched tasks."""
     requested = dispatched.where(F.col("outcome") == "requested")
     return requested.select(
@@ -31,9 +31,9 @@ def task_delete_requests(settled: DataFrame, source: str) -> DataFrame:
 
 
 def action_outbox(dispatched: DataFrame, reconciled: DataFrame, timed_out: DataFrame,
-                  retention_deletes: DataFrame, tasks: DataFrame) -> DataFrame:
+                  retention_deletes: DataFrame) -> DataFrame:
     """All requests of one cycle in a single table."""
-    parts = [create_requests(dispatched, tasks),
+    parts = [create_requests(dispatched),
              task_delete_requests(reconciled, "reconcile"),
              task_delete_requests(timed_out, "timeout"),
              retention_deletes.select(*OUTBOX_COLUMNS)]

@@ -43,11 +43,9 @@ def build_reports(tasks: DataFrame, projects: DataFrame, servers: DataFrame,
     routes = resolve_recipients(reported, project_member_emails(role_assignments, users),
                                 policy)
     return (bodies.join(routes, "project_id", "left")
-            .select("project_id", "project_name", "completed_count", "failed_count",
-                    F.col("ratio").alias("quota_ratio"), F.col("band").alias("quota_band"),
-                    "route", "recipients",
-                    F.concat(F.lit(SUBJECT_PREFIX), F.col("project_id")).alias("subject"),
-                    "body"))
+            .withColumnRenamed("ratio", "quota_ratio").withColumnRenamed("band", "quota_band")
+            .withColumn("subject", F.concat(F.lit(SUBJECT_PREFIX), F.col("project_id")))
+            .select(*REPORT_COLUMNS))
 
 
 def purge_reported_tasks(tasks: DataFrame, reports: DataFrame) -> DataFrame:

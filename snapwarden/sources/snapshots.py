@@ -127,7 +127,3 @@ def delete_rows(table_rows: DataFrame, keys: DataFrame, key: str = "id") -> Data
     """Every row whose ``key`` is not among ``keys``; keys matching nothing change nothing."""
     return table_rows.join(keys.select(key).distinct(), key, "left_anti")
 
-
-def empty_like(spark, table: str) -> DataFrame:
-    return spark.createDataFrame([], SCHEMAS[table])
-
