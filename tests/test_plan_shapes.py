@@ -46,3 +46,17 @@ def test_split_hot_groups_give_the_same_rows(spark, monkeypatch, name):
     job, drop = (("render_reports", ("html",)) if name == "report_line_fields" else (name, ()))
     df = getattr(jobs, job)(spark, str(folder))
     assert_same(df, duck_for(folder), query_sql(name), drop)
+
+
+@pytest.mark.parametrize("name", ["plan_backups", "plan_retention_protected", "restore_chains",
+                                  "record_backups", "missed_report_days", "retention_forecast"])
+def test_results_do_not_depend_on_partitioning(spark, name):
+    folder = str(data_root() / "odd")
+    results = []
+    for partitions in ("1", "13"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        try:
+            results.append(sorted(getattr(jobs, name)(spark, folder).collect()))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert results[0] == results[1]
