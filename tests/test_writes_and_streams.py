@@ -195,6 +195,13 @@ def test_streams_over_batches_survive_a_restart(spark, scratch_dir):
     assert kept.subtract(batch).count() == 0
     counts = task_feed.status_counts_from_batches(spark, run.triples)
     assert sorted(counts.collect()) == sorted(task_events.status_counts(exact).collect())
+    # Windows the stream emitted are final: each equals the batch count over the same
+    # streamed outcomes.
+    runs.run_to_end(runs.start_windows(spark, run))
+    emitted = spark.read.parquet(run.windows)
+    assert emitted.count() > 0
+    expected = task_events.settled_windows(streamed).select(*emitted.columns)
+    assert emitted.subtract(expected).count() == 0
 
 
 def test_late_event_is_settled_by_the_catch_up(spark, scratch_dir):
