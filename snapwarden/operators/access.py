@@ -121,7 +121,7 @@ def deletion_guard(requests: DataFrame, backups: DataFrame) -> DataFrame:
 
     Repeated checks with one ``call_id`` are copies and count once.
     """
-    checks = requests.groupBy("call_id").agg(F.first("backup_id").alias("backup_id"))
+    checks = requests.groupBy("call_id").agg(F.max("backup_id").alias("backup_id"))
     flagged = with_membership(checks, backups, "backup_id", "_owned")
     decision = (F.when(F.col("backup_id").isNull(), "invalid")
                 .when(F.col("_owned"), "deny")

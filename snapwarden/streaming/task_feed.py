@@ -98,10 +98,6 @@ def read_deliveries(spark: SparkSession, path: str, stream: bool = True) -> Data
 
 # --- stage 2: one outcome per task -----------------------------------------------------
 
-def _us(ts) -> int:
-    return int((pd.Timestamp(ts).to_pydatetime() - _EPOCH) / timedelta(microseconds=1))
-
-
 def _from_us(us: int) -> datetime:
     return _EPOCH + timedelta(microseconds=int(us))
 
@@ -151,12 +147,14 @@ def _tracker(timeout_us: int, tombstone_us: int):
         if emitted:
             return
         seen = {e[0] for e in known}
-        for r in rows.itertuples(index=False):
-            if int(r.event_id) not in seen:
-                seen.add(int(r.event_id))
-                known.append((int(r.event_id), _us(r.ts), r.status,
-                              None if pd.isna(r.backup_id) else r.backup_id,
-                              None if pd.isna(r.project_id) else r.project_id))
+        ids = rows["event_id"].astype("int64").tolist()
+        ts_us = rows["ts"].to_numpy(dtype="datetime64[us]").astype("int64").tolist()
+        bids = rows["backup_id"].astype(object).where(rows["backup_id"].notna(), None).tolist()
+        pids = rows["project_id"].astype(object).where(rows["project_id"].notna(), None).tolist()
+        for event in zip(ids, ts_us, rows["status"].tolist(), bids, pids):
+            if event[0] not in seen:
+                seen.add(event[0])
+                known.append(event)
         deadline_ms = _deadline_ms(known, timeout_us)
         if deadline_ms <= state.getCurrentWatermarkMs():
             # Every event of this task is older than the watermark: settle it now.
