@@ -75,10 +75,12 @@ def settled_windows(outcomes: DataFrame, period_seconds: int = 86400) -> DataFra
     """Settled tasks per project and fixed window of ``settled_at`` (aligned to the epoch,
     so daily windows start at 00:00 UTC)."""
     settled = outcomes.where(F.col("outcome").isin(*SETTLED_OUTCOMES))
-    start_s = F.unix_seconds(F.col("settled_at").cast("timestamp"))
-    window_start = F.timestamp_seconds(start_s - F.pmod(start_s, F.lit(period_seconds)))
+    epoch = F.lit(datetime(1970, 1, 1)).cast("timestamp_ntz")
+    elapsed = F.timestamp_diff("SECOND", epoch, F.col("settled_at"))
+    window_start = F.timestamp_add(
+        "SECOND", elapsed - F.pmod(elapsed, F.lit(period_seconds)), epoch)
     o = F.col("outcome")
-    return (settled.withColumn("window_start", window_start.cast("timestamp_ntz"))
+    return (settled.withColumn("window_start", window_start)
             .groupBy("project_id", "window_start")
             .agg(*[F.count_if(o == name).alias(f"{name}_count") for name in SETTLED_OUTCOMES])
             .select("project_id", "window_start",
