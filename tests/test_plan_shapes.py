@@ -60,3 +60,13 @@ def test_results_do_not_depend_on_partitioning(spark, name):
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert results[0] == results[1]
+
+
+@pytest.mark.parametrize("name", ["plan_backups", "plan_retention_protected", "restore_chains",
+                                  "rpo_gaps", "chain_depth_audit", "render_reports",
+                                  "validate_catalog", "track_tasks_stream"])
+def test_no_window_over_a_whole_table(spark, name):
+    plan = _plan(getattr(jobs, name)(spark, str(data_root() / "sf0.01")))
+    windows = [line for line in plan.splitlines() if line.strip().startswith(("Window [", "+- Window ["))
+               or " Window [" in line]
+    assert not [w for w in windows if "], [], [" in w]
