@@ -62,11 +62,35 @@ def test_results_do_not_depend_on_partitioning(spark, name):
     assert results[0] == results[1]
 
 
+def _nodes(node):
+    """Every node of a physical plan, looking inside adaptive plans and query stages."""
+    yield node
+    kind = node.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        yield from _nodes(node.executedPlan())
+        return
+    if kind.endswith("QueryStageExec"):
+        yield from _nodes(node.plan())
+        return
+    children = node.children()
+    for i in range(children.size()):
+        yield from _nodes(children.apply(i))
+
+
 @pytest.mark.parametrize("name", ["plan_backups", "plan_retention_protected", "restore_chains",
                                   "rpo_gaps", "chain_depth_audit", "render_reports",
                                   "validate_catalog", "track_tasks_stream"])
 def test_no_window_over_a_whole_table(spark, name):
-    plan = _plan(getattr(jobs, name)(spark, str(data_root() / "sf0.01")))
-    windows = [line for line in plan.splitlines() if line.strip().startswith(("Window [", "+- Window ["))
-               or " Window [" in line]
-    assert not [w for w in windows if "], [], [" in w]
+    df = getattr(jobs, name)(spark, str(data_root() / "sf0.01"))
+    df.count()
+    windows = [n for n in _nodes(df._jdf.queryExecution().executedPlan())
+               if n.getClass().getSimpleName() == "WindowExec"]
+    assert not [w for w in windows if w.partitionSpec().isEmpty()]
+
+
+def test_the_window_check_sees_an_unpartitioned_window(spark):
+    df = jobs.sort_limit(spark, str(data_root() / "sf0.01"))
+    df.count()
+    windows = [n for n in _nodes(df._jdf.queryExecution().executedPlan())
+               if n.getClass().getSimpleName() == "WindowExec"]
+    assert [w for w in windows if w.partitionSpec().isEmpty()]
