@@ -19,6 +19,7 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from snapwarden.functions.times import ntz
 # Duration units, in the order the parts must appear.
 UNITS = ("y", "mon", "w", "d", "h", "min", "s")
 PART_NAMES = ("n_years", "n_months", "n_weeks", "n_days", "n_hours", "n_minutes", "n_seconds")
@@ -33,10 +34,6 @@ _MAX_SECONDS = 10000 * 366 * 86400
 _EARLIEST = datetime(1, 1, 1)
 
 
-def _lit_or_col(value) -> Column:
-    return value if isinstance(value, Column) else F.lit(value)
-
-
 def duration_parts(text: Column) -> dict[str, Column]:
     """The seven integer parts of ``text`` and its validity, as columns.
 
@@ -65,7 +62,7 @@ def subtract_duration(ts: Column, parts: dict[str, Column]) -> Column:
     in_range = (months <= _MAX_MONTHS) & (seconds <= _MAX_SECONDS)
     shifted = F.timestamp_add("MONTH", F.when(in_range, -months.cast("int")), ts)
     shifted = F.timestamp_add("SECOND", F.when(in_range, -seconds), shifted)
-    return F.when(in_range & (shifted >= F.lit(_EARLIEST).cast("timestamp_ntz")), shifted)
+    return F.when(in_range & (shifted >= ntz(_EARLIEST)), shifted)
 
 
 def parse_duration(text: str) -> tuple[int, ...] | None:
@@ -92,7 +89,7 @@ def literal_parts(text: str) -> dict[str, Column]:
 
 def duration_cutoff(as_of, text: str) -> Column:
     """``as_of`` minus a duration setting, as a constant column."""
-    return subtract_duration(_lit_or_col(as_of).cast("timestamp_ntz"), literal_parts(text))
+    return subtract_duration(ntz(as_of), literal_parts(text))
 
 
 def duration_seconds(text: str, fallback: str) -> int:

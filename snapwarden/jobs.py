@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapwarden.functions.text import short_backup_id
+from snapwarden.functions.times import ntz
 from snapwarden.operators import (access, history, inventory, lifecycle, reporting, retention,
                                   task_events)
 from snapwarden.operators.common import with_membership
@@ -108,7 +109,7 @@ def unprotected_volumes(spark, data_dir, policy=STANDARD_POLICY,
     latest = (t.backups.where((F.col("backup_completed") == 1) & F.col("volume_id").isNotNull())
               .groupBy("volume_id").agg(F.max("created_at").alias("last_completed_at")))
     bound = F.timestamp_add("SECOND", F.lit(-window_seconds),
-                            F.lit(policy.as_of).cast("timestamp_ntz"))
+                            ntz(policy.as_of))
     return (candidates.join(latest, "volume_id", "left")
             .where(F.col("last_completed_at").isNull() | (F.col("last_completed_at") < bound))
             .select("instance_id", "volume_id", "project_id", "last_completed_at"))
@@ -124,7 +125,7 @@ def project_backup_summary(spark, data_dir, policy=STANDARD_POLICY,
     attached = (inventory.candidate_volumes(t.projects, t.servers, t.volumes, policy.opt_in_key)
                 .select("project_id", "volume_id").distinct())
     bound = F.timestamp_add("SECOND", F.lit(-window_seconds),
-                            F.lit(policy.as_of).cast("timestamp_ntz"))
+                            ntz(policy.as_of))
     recent = (t.backups.where((F.col("backup_completed") == 1) & (F.col("created_at") >= bound))
               .select("volume_id").distinct().withColumn("_protected", F.lit(True)))
     volumes = (attached.join(recent, "volume_id", "left")

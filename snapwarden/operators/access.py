@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from snapwarden.functions.times import ntz
 from snapwarden.operators.common import with_membership
 
 # Fields each table may be filtered on.
@@ -60,7 +61,7 @@ def filter_condition(table: str, filters: dict) -> Column:
                 raise ValueError(f"operator {op!r} cannot compare with None in {term!r}")
         else:
             if field in TIME_FIELDS and isinstance(value, str):
-                lit = F.lit(datetime.fromisoformat(value)).cast("timestamp_ntz")
+                lit = ntz(datetime.fromisoformat(value))
             else:
                 lit = F.lit(value)
             term_cond = F.coalesce(_OPERATORS[op](col, lit), F.lit(False))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapwarden.functions.text import nonempty
+from snapwarden.functions.times import ntz
 from snapwarden.operators.common import (floor_seconds_between, group_sequence, latest_by,
                                          left_join_nonnull)
 
@@ -67,7 +68,7 @@ def last_good_backup(backups: DataFrame, as_of) -> DataFrame:
     return latest.select(
         "volume_id", *[F.col(f"b.{c}").alias(c) for c in cols],
         floor_seconds_between(F.col("b.created_at"),
-                              F.lit(as_of).cast("timestamp_ntz")).alias("age_seconds"))
+                              ntz(as_of)).alias("age_seconds"))
 
 
 def restore_chains(backups: DataFrame) -> DataFrame:
@@ -141,7 +142,7 @@ def validate_catalog(backups: DataFrame, as_of) -> DataFrame:
                 .select("backup_id", F.lit(True).alias("_repeated")))
     keyed = backups.withColumn("_key", F.when(nonempty(bid), bid))
     flagged = left_join_nonnull(keyed, repeated.withColumnRenamed("backup_id", "_key"), "_key")
-    as_of_col = F.lit(as_of).cast("timestamp_ntz")
+    as_of_col = ntz(as_of)
     checks = {
         "null_backup_id": ~nonempty(bid),
         "repeated_backup_id": F.coalesce(F.col("_repeated"), F.lit(False)),

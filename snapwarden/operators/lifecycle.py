@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from snapwarden.functions.text import (ERROR_DETAIL_CHARS, backup_name, first_chars,
                                        nonempty, or_none)
+from snapwarden.functions.times import ntz
 from snapwarden.operators.common import latest_by, left_join_nonnull, with_membership
 from snapwarden.policy import (COMPLETED, FAILED, FAILED_BACKDATE_SECONDS, INIT,
                                NO_BASE_FOR_INCREMENTAL, PLANNED, WIP, Policy)
@@ -202,7 +203,7 @@ def record_backups(settled: DataFrame, backups: DataFrame, policy: Policy) -> Da
                                     "catalog_completed"), F.col("id")).alias("t")))
     new = first.join(backups.select("backup_id").where(F.col("backup_id").isNotNull()),
                      "backup_id", "left_anti")
-    as_of = F.lit(policy.as_of).cast("timestamp_ntz")
+    as_of = ntz(policy.as_of)
     completed = F.col("t.catalog_completed") == 1
     return new.select(
         "backup_id", F.col("t.project_id").alias("project_id"),
@@ -256,7 +257,7 @@ def stale_tasks(tasks: DataFrame, policy: Policy, init_grace_seconds: int = 1800
     ``wip_without_backup``: WIP with no backup id.
     """
     limit = F.timestamp_add("SECOND", F.lit(-init_grace_seconds),
-                            F.lit(policy.as_of).cast("timestamp_ntz"))
+                            ntz(policy.as_of))
     s = F.col("backup_status")
     has_backup = F.col("backup_id").isNotNull()
     kind = (F.when((s == INIT) & (F.coalesce("updated_at", "created_at") <= limit),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapwarden.functions.text import format_time, html_escape, nonempty
+from snapwarden.functions.times import ntz
 from snapwarden.operators.common import group_sequence
 from snapwarden.operators.inventory import opted_in_servers
 from snapwarden.policy import COMPLETED, FAILED, Policy
@@ -29,7 +30,7 @@ def report_due(report_log: DataFrame, policy: Policy,
     One pass over the log computes every period at once; an empty log is due.
     """
     periods = periods or (policy.report_period_seconds,)
-    as_of = F.lit(policy.as_of).cast("timestamp_ntz")
+    as_of = ntz(policy.as_of)
     aggs = [F.max("created_at").alias("last_report_at")]
     aggs += [F.count_if(F.col("created_at") > F.timestamp_add("SECOND", F.lit(-p), as_of))
              .alias(f"_recent_{i}") for i, p in enumerate(periods)]
@@ -200,7 +201,7 @@ def report_bodies(lines: DataFrame, header: DataFrame, policy: Policy) -> DataFr
         return F.coalesce(F.array_join(F.transform(picked, lambda x: x["html"]), "<br>"),
                           F.lit(""))
 
-    stamp = F.date_format(F.lit(policy.as_of).cast("timestamp_ntz"), "yyyy-MM-dd HH:mm:ss")
+    stamp = F.date_format(ntz(policy.as_of), "yyyy-MM-dd HH:mm:ss")
     ratio_text = F.coalesce(F.format_string("%.4f", F.col("ratio")), F.lit("n/a"))
 
     def num(c):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from snapwarden.functions.durations import (PART_NAMES, duration_cutoff, duration_parts,
                                             subtract_duration)
+from snapwarden.functions.times import ntz
 from snapwarden.operators.common import group_sequence, left_join_nonnull, with_membership
 from snapwarden.operators.history import completed_chains
 from snapwarden.policy import Policy
@@ -39,7 +40,7 @@ def retention_cutoffs(policies: DataFrame, as_of: datetime) -> DataFrame:
     parts = {p: F.col(p) for p in PART_NAMES}
     return (policies.where("valid")
             .select("instance_id",
-                    subtract_duration(F.lit(as_of).cast("timestamp_ntz"), parts)
+                    subtract_duration(ntz(as_of), parts)
                     .alias("cutoff")))
 
 
@@ -151,8 +152,8 @@ def retention_forecast(spark: SparkSession, backups: DataFrame, servers: DataFra
     before ``start`` included), giving one pass over the catalog and a tiny aggregate.
     """
     day0 = datetime.combine(start - timedelta(days=1), datetime.min.time())
-    days_array = F.sequence(F.lit(day0).cast("timestamp_ntz"),
-                            F.lit(day0 + timedelta(days=days)).cast("timestamp_ntz"),
+    days_array = F.sequence(ntz(day0),
+                            ntz(day0 + timedelta(days=days)),
                             F.expr("INTERVAL 1 DAY"))
     parts = ({p: F.col(p) for p in PART_NAMES} if policy.retention_key else None)
     if parts is not None:

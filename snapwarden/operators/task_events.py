@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapwarden.functions.times import ntz
 # Statuses that do not decide a task's outcome.
 PENDING_STATUSES = ("planned", "init", "creating")
 # Remote status that makes a settled task a failure.
@@ -56,7 +57,7 @@ def task_outcomes(events: DataFrame, as_of: datetime, timeout_seconds: int = 300
     dec_ts, dec_status = F.col("dec.ts"), F.col("dec.status")
     in_time = dec_ts.isNotNull() & (dec_ts <= deadline)
     outcome = (F.when(in_time, F.when(dec_status == ERROR_STATUS, "failed").otherwise("completed"))
-               .when(deadline <= F.lit(as_of).cast("timestamp_ntz"), "timed_out")
+               .when(deadline <= ntz(as_of), "timed_out")
                .otherwise("waiting"))
     settled = per_task.select(
         "task_id", F.col("first.project_id").alias("project_id"), start.alias("start"),
@@ -75,7 +76,7 @@ def settled_windows(outcomes: DataFrame, period_seconds: int = 86400) -> DataFra
     """Settled tasks per project and fixed window of ``settled_at`` (aligned to the epoch,
     so daily windows start at 00:00 UTC)."""
     settled = outcomes.where(F.col("outcome").isin(*SETTLED_OUTCOMES))
-    epoch = F.lit(datetime(1970, 1, 1)).cast("timestamp_ntz")
+    epoch = ntz(datetime(1970, 1, 1))
     elapsed = F.timestamp_diff("SECOND", epoch, F.col("settled_at"))
     window_start = F.timestamp_add(
         "SECOND", elapsed - F.pmod(elapsed, F.lit(period_seconds)), epoch)

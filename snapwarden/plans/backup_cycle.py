@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapwarden.functions.text import TASK_NAME_CHARS, first_chars, task_volume_name
+from snapwarden.functions.times import ntz
 from snapwarden.operators.history import choose_backup_mode
 from snapwarden.operators.inventory import candidate_volumes, volume_readiness
 from snapwarden.policy import PLANNED, WIP, Policy
@@ -31,7 +32,7 @@ def drop_recently_backed_up(candidates: DataFrame, backups: DataFrame,
     if policy.min_interval_seconds == 0:
         return candidates
     bound = F.timestamp_add("SECOND", F.lit(-policy.min_interval_seconds),
-                            F.lit(policy.as_of).cast("timestamp_ntz"))
+                            ntz(policy.as_of))
     recent = backups.where(F.col("created_at") > bound).select("volume_id")
     return candidates.join(recent, "volume_id", "left_anti")
 
@@ -75,7 +76,7 @@ def plan_backups(servers: DataFrame, projects: DataFrame, volumes: DataFrame,
 def planned_task_rows(tasks_raw: DataFrame, planned: DataFrame, policy: Policy) -> DataFrame:
     """Planned tasks as task-table rows: fresh ids above the table's largest, no backup id,
     created and updated at ``as_of``."""
-    as_of = F.lit(policy.as_of).cast("timestamp_ntz")
+    as_of = ntz(policy.as_of)
     rows = planned.select(*PLANNED_TASK_COLUMNS, "att_index",
                           F.lit(None).cast("string").alias("backup_id"),
                           as_of.alias("created_at"), as_of.alias("updated_at"))

@@ -8,6 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapwarden.functions.times import ntz
 from snapwarden.operators.reporting import (is_report_due, project_member_emails,
                                             quota_usage, report_bodies, report_lines,
                                             report_projects, resolve_recipients, scan_quotas)
@@ -63,12 +64,12 @@ def prune_report_log(report_log: DataFrame, policy: Policy, due: bool) -> DataFr
     if not due:
         return report_log
     bound = policy.as_of - timedelta(seconds=10 * policy.report_period_seconds)
-    return report_log.where(F.col("created_at") >= F.lit(bound).cast("timestamp_ntz"))
+    return report_log.where(F.col("created_at") >= ntz(bound))
 
 
 def report_log_rows(reports: DataFrame, policy: Policy) -> DataFrame:
     """One report-log row per report sent (without ids)."""
-    as_of = F.lit(policy.as_of).cast("timestamp_ntz")
+    as_of = ntz(policy.as_of)
     return reports.select("project_id",
                           F.lit(policy.sender or LOG_ONLY_SENDER).alias("sender"),
                           as_of.alias("created_at"), as_of.alias("updated_at"))

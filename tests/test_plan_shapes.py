@@ -94,3 +94,19 @@ def test_the_window_check_sees_an_unpartitioned_window(spark):
     windows = [n for n in _nodes(df._jdf.queryExecution().executedPlan())
                if n.getClass().getSimpleName() == "WindowExec"]
     assert [w for w in windows if w.partitionSpec().isEmpty()]
+
+
+def test_results_do_not_depend_on_the_process_time_zone(spark, monkeypatch):
+    import time
+
+    folder = str(data_root() / "sf0.01")
+    names = ("plan_retention", "retention_forecast", "stale_tasks", "last_good_backup")
+    before = {n: sorted(getattr(jobs, n)(spark, folder).collect()) for n in names}
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        after = {n: sorted(getattr(jobs, n)(spark, folder).collect()) for n in names}
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert before == after
