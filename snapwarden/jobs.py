@@ -633,3 +633,20 @@ def plan_backups_stream(spark, data_dir, policy=STANDARD_POLICY) -> DataFrame:
     runs.run_to_end(query)
     return (spark.read.parquet(out)
             .select(*backup_cycle.PLANNED_TASK_COLUMNS))
+
+
+# --- capacity and protection ----------------------------------------------------------
+
+def backup_storage_by_project(spark, data_dir) -> DataFrame:
+    """Gigabytes held by listed backups per project and day, managed and unmanaged."""
+    from snapwarden.operators import capacity
+
+    t = _t(spark, data_dir)
+    return capacity.backup_storage_by_project(t.remote_backups, t.volumes, t.backups)
+
+
+def volume_backup_coverage(spark, data_dir, policy=STANDARD_POLICY) -> DataFrame:
+    """Per volume, the share of days since its first completed backup that had one."""
+    from snapwarden.operators import capacity
+
+    return capacity.volume_backup_coverage(_t(spark, data_dir).backups, policy.as_of)
