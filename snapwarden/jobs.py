@@ -610,6 +610,12 @@ def report_windows_stream(spark, data_dir, policy=STANDARD_POLICY) -> DataFrame:
     return task_feed.final_windows(merged)
 
 
+def stuck_wip_age(spark, data_dir, policy=STANDARD_POLICY) -> DataFrame:
+    """WIP tasks with the age of their last status event from the feed."""
+    return task_events.stuck_wip_age(_t(spark, data_dir).tasks, _feed_events(spark, data_dir),
+                                     policy.as_of)
+
+
 def task_duration_quantiles(spark, data_dir, policy=STANDARD_POLICY) -> DataFrame:
     """Approximate median and 95th percentile of time to outcome per project."""
     outcomes = task_events.task_outcomes(_feed_events(spark, data_dir), policy.as_of,

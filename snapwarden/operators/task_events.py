@@ -112,3 +112,17 @@ def duration_quantiles(outcomes: DataFrame, accuracy: int = 10000) -> DataFrame:
             .select("project_id", "task_count",
                     F.col("_q")[0].cast("double").alias("p50_seconds"),
                     F.col("_q")[1].cast("double").alias("p95_seconds")))
+
+
+def stuck_wip_age(tasks: DataFrame, events: DataFrame, as_of: datetime) -> DataFrame:
+    """WIP tasks with their last status event from the feed (by ``ts``, then ``event_id``)
+    and its age at ``as_of`` in whole seconds, rounded down; null when the feed has none.
+    Spots backups the storage side never settles."""
+    last = (events.groupBy("task_id")
+            .agg(F.max_by(F.struct("ts", "status"), F.struct("ts", "event_id")).alias("e"))
+            .select(F.col("task_id").alias("id"), F.col("e.ts").alias("last_event_at"),
+                    F.col("e.status").alias("last_status")))
+    wip = tasks.where(F.col("backup_status") == 1).select("id", "backup_id")
+    age_us = F.timestamp_diff("MICROSECOND", F.col("last_event_at"), ntz(as_of))
+    return (wip.join(last, "id", "left")
+            .withColumn("age_seconds", F.floor(age_us / F.lit(1000000)).cast("long")))
