@@ -4,8 +4,8 @@ Stages, each a query with its own checkpoint, joined by Parquet tables:
 
 1. ``dedupe``: one row per ``event_id`` (its first delivery), status normalised.
 2. ``track``: per task, one final outcome, emitted when the watermark passes the task's
-   timeout; state is kept per task (a handful of events) and as a tombstone after the
-   outcome so a task never emits twice.
+   timeout; state is kept per hash bucket of task ids (the pending tasks' events, and a
+   tombstone per settled task so a task never emits twice).
 3. ``windows``: settled tasks per project and daily window of settle time, emitted once a
    window is final (append mode, watermark on the settle time).
 4. ``counts``: running event and task counts per project and status.
@@ -17,7 +17,7 @@ the affected tasks with the batch rules of :mod:`snapwarden.operators.task_event
 from __future__ import annotations
 
 from collections.abc import Iterator
-from datetime import datetime, timedelta
+from datetime import datetime
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -34,9 +34,6 @@ OUTCOME_SCHEMA = ("task_id long, project_id string, start timestamp_ntz, outcome
                   "final_status string, backup_id string, settled_at timestamp_ntz")
 OUTCOME_COLUMNS = ["task_id", "project_id", "start", "outcome", "final_status", "backup_id",
                    "settled_at"]
-_TRACK_STATE = ("event_ids array<long>, ts_us array<long>, statuses array<string>, "
-                "backup_ids array<string>, project_ids array<string>, emitted boolean")
-_EPOCH = datetime(1970, 1, 1)
 
 
 def read_feed(spark: SparkSession, folder: str, files: str = "*.parquet",
@@ -98,91 +95,113 @@ def read_deliveries(spark: SparkSession, path: str, stream: bool = True) -> Data
 
 # --- stage 2: one outcome per task -----------------------------------------------------
 
-def _from_us(us: int) -> datetime:
-    return _EPOCH + timedelta(microseconds=int(us))
-
-
-def settle_events(events: list[tuple], timeout_us: int, as_of_us: int | None):
-    """Outcome of one task from its events ``(event_id, ts_us, status, backup_id,
-    project_id)``; the same rules as :func:`task_outcomes`. ``as_of_us`` None means the
-    timeout has passed."""
-    ordered = sorted(events, key=lambda e: (e[1], e[0]))
-    start_us, project_id = ordered[0][1], ordered[0][4]
-    deadline = start_us + timeout_us
-    deciding = next((e for e in ordered if e[2] not in PENDING_STATUSES), None)
-    if deciding is not None and deciding[1] <= deadline:
-        outcome = "failed" if deciding[2] == ERROR_STATUS else "completed"
-        settled = deciding[1]
-    elif as_of_us is None or deadline <= as_of_us:
-        outcome, settled = "timed_out", deadline
-    else:
-        outcome, settled = "waiting", None
-    backup_id = None
-    for e in ordered:
-        if e[3] is not None and (settled is None or e[1] <= settled):
-            backup_id = e[3]
-    return (project_id, _from_us(start_us), outcome,
-            deciding[2] if deciding is not None else None, backup_id,
-            _from_us(settled) if settled is not None else None)
+_PENDING_COLUMNS = ["task_id", "event_id", "ts_us", "status", "backup_id", "project_id"]
+_TRACK_STATE = ("task_ids array<long>, event_ids array<long>, ts_us array<long>, "
+                "statuses array<string>, backup_ids array<string>, project_ids array<string>, "
+                "done_task_ids array<long>, done_until_us array<long>")
+
+
+def _nullable(series: pd.Series) -> list:
+    return series.astype(object).where(series.notna(), None).tolist()
+
+
+def settle_frame(events: pd.DataFrame, timeout_us: int) -> pd.DataFrame:
+    """Outcomes of tasks whose timeout has passed, from their events (columns
+    ``task_id, event_id, ts_us, status, backup_id, project_id``); the rules of
+    :func:`~snapwarden.operators.task_events.task_outcomes`, vectorised over tasks."""
+    ordered = events.sort_values(["task_id", "ts_us", "event_id"], kind="stable")
+    first = ordered.groupby("task_id", sort=False).head(1).set_index("task_id")
+    decisive = ordered[~ordered["status"].isin(PENDING_STATUSES)]
+    deciding = decisive.groupby("task_id", sort=False).head(1).set_index("task_id")
+    res = first[["ts_us", "project_id"]].rename(columns={"ts_us": "start_us"}).join(
+        deciding[["ts_us", "status"]].rename(columns={"ts_us": "dec_us",
+                                                      "status": "final_status"}))
+    deadline = res["start_us"] + timeout_us
+    in_time = res["dec_us"].notna() & (res["dec_us"] <= deadline)
+    res["outcome"] = [("failed" if st == ERROR_STATUS else "completed") if ok else "timed_out"
+                      for ok, st in zip(in_time, res["final_status"])]
+    res["settled_us"] = deadline.where(~in_time, res["dec_us"]).astype("int64")
+    with_ids = ordered[ordered["backup_id"].notna()].join(res["settled_us"], on="task_id")
+    last_ids = (with_ids[with_ids["ts_us"] <= with_ids["settled_us"]]
+                .groupby("task_id", sort=False)["backup_id"].last())
+    res = res.join(last_ids.rename("backup_id"))
+    return pd.DataFrame({
+        "task_id": res.index.astype("int64"),
+        "project_id": _nullable(res["project_id"]),
+        "start": pd.to_datetime(res["start_us"].to_numpy(), unit="us"),
+        "outcome": res["outcome"].tolist(),
+        "final_status": _nullable(res["final_status"]),
+        "backup_id": _nullable(res["backup_id"]),
+        "settled_at": pd.to_datetime(res["settled_us"].to_numpy(), unit="us"),
+    })
 
 
 def _tracker(timeout_us: int, tombstone_us: int):
     def track(key, batches: Iterator[pd.DataFrame], state: GroupState):
-        task_id = int(key[0])
         if state.exists:
-            ids, ts, statuses, bids, pids, emitted = state.get
-            known = list(zip(ids or [], ts or [], statuses or [], bids or [], pids or []))
+            tids, eids, ts, statuses, bids, pids, done_ids, done_until = state.get
+            pending = pd.DataFrame({"task_id": tids or [], "event_id": eids or [],
+                                    "ts_us": ts or [], "status": statuses or [],
+                                    "backup_id": bids or [], "project_id": pids or []},
+                                   columns=_PENDING_COLUMNS)
+            done = dict(zip(done_ids or [], done_until or []))
         else:
-            known, emitted = [], False
-        if state.hasTimedOut:
-            if emitted:
-                state.remove()
-                return
-            row = settle_events(known, timeout_us, None)
-            state.update(([], [], [], [], [], True))
-            state.setTimeoutTimestamp(_deadline_ms(known, timeout_us) + tombstone_us // 1000)
-            yield pd.DataFrame([(task_id, *row)], columns=OUTCOME_COLUMNS)
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        if emitted:
-            return
-        seen = {e[0] for e in known}
-        ids = rows["event_id"].astype("int64").tolist()
-        ts_us = rows["ts"].to_numpy(dtype="datetime64[us]").astype("int64").tolist()
-        bids = rows["backup_id"].astype(object).where(rows["backup_id"].notna(), None).tolist()
-        pids = rows["project_id"].astype(object).where(rows["project_id"].notna(), None).tolist()
-        for event in zip(ids, ts_us, rows["status"].tolist(), bids, pids):
-            if event[0] not in seen:
-                seen.add(event[0])
-                known.append(event)
-        deadline_ms = _deadline_ms(known, timeout_us)
-        if deadline_ms <= state.getCurrentWatermarkMs():
-            # Every event of this task is older than the watermark: settle it now.
-            state.update(([], [], [], [], [], True))
-            state.setTimeoutTimestamp(state.getCurrentWatermarkMs() + tombstone_us // 1000 + 1)
-            yield pd.DataFrame([(task_id, *settle_events(known, timeout_us, None))],
-                               columns=OUTCOME_COLUMNS)
+            pending, done = pd.DataFrame(columns=_PENDING_COLUMNS), {}
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        if not state.hasTimedOut:
+            rows = pd.concat(list(batches), ignore_index=True)
+            new = pd.DataFrame({
+                "task_id": rows["task_id"].astype("int64"),
+                "event_id": rows["event_id"].astype("int64"),
+                "ts_us": rows["ts"].to_numpy(dtype="datetime64[us]").astype("int64"),
+                "status": rows["status"].tolist(),
+                "backup_id": _nullable(rows["backup_id"]),
+                "project_id": _nullable(rows["project_id"])})
+            new = new[~new["task_id"].isin(list(done))]
+            parts = [p for p in (pending, new) if len(p)]
+            pending = (pd.concat(parts, ignore_index=True).drop_duplicates("event_id")
+                       if parts else pending)
+        if len(pending):
+            deadline = pending.groupby("task_id")["ts_us"].transform("min") + timeout_us
+            due = (deadline < watermark_us).to_numpy()
+            if due.any():
+                settled = settle_frame(pending[due], timeout_us)
+                starts_us = settled["start"].to_numpy(dtype="datetime64[us]").astype("int64")
+                for task_id, start_us in zip(settled["task_id"], starts_us):
+                    done[int(task_id)] = int(start_us) + timeout_us + tombstone_us
+                pending = pending[~due]
+                yield settled
+        done = {t: until for t, until in done.items() if until >= watermark_us}
+        if not len(pending) and not done:
+            state.remove()
             return
-        state.update(tuple(list(x) for x in zip(*known)) + (False,))
-        state.setTimeoutTimestamp(deadline_ms)
+        state.update((pending["task_id"].astype("int64").tolist(),
+                      pending["event_id"].astype("int64").tolist(),
+                      pending["ts_us"].astype("int64").tolist(), pending["status"].tolist(),
+                      _nullable(pending["backup_id"]), _nullable(pending["project_id"]),
+                      list(done), list(done.values())))
+        if len(pending):
+            next_us = int(pending.groupby("task_id")["ts_us"].min().min()) + timeout_us
+        else:
+            next_us = min(done.values())
+        state.setTimeoutTimestamp(max(next_us // 1000, state.getCurrentWatermarkMs() + 1))
     return track
 
 
-def _deadline_ms(events: list[tuple], timeout_us: int) -> int:
-    return (min(e[1] for e in events) + timeout_us) // 1000
-
-
 def track_stream(deduped: DataFrame, timeout_seconds: int = 300,
                  watermark_delay: str = "10 minutes",
-                 tombstone_seconds: int = 4 * 86400) -> DataFrame:
+                 tombstone_seconds: int = 4 * 86400, buckets: int = 256) -> DataFrame:
     """Per task, one outcome row, emitted once the watermark passes ``start + timeout``.
 
-    Event time is ``ts`` read as UTC. After emitting, a task keeps a tombstone for
+    Event time is ``ts`` read as UTC. Tasks are tracked in ``buckets`` hash buckets of
+    ``task_id``: each call settles every due task of a bucket at once, so Python runs per
+    bucket and micro-batch, not per task. A settled task keeps a tombstone for
     ``tombstone_seconds`` so later status updates of it are ignored.
     """
     timed = (deduped.withColumn("event_time", F.col("ts").cast("timestamp"))
-             .withWatermark("event_time", watermark_delay))
-    return timed.groupBy("task_id").applyInPandasWithState(
+             .withWatermark("event_time", watermark_delay)
+             .withColumn("_bucket", F.pmod(F.xxhash64("task_id"), F.lit(buckets))))
+    return timed.groupBy("_bucket").applyInPandasWithState(
         _tracker(timeout_seconds * 1_000_000, tombstone_seconds * 1_000_000),
         OUTCOME_SCHEMA, _TRACK_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
