@@ -570,9 +570,9 @@ def _feed_events(spark, data_dir) -> DataFrame:
 
 def _tracked(spark, data_dir, policy) -> tuple[runs.FeedRun, DataFrame]:
     run = runs.new_run(spark, "track")
-    runs.run_to_end(runs.start_dedupe(spark, run, data_dir, FEED_FILES))
     runs.run_to_end(runs.start_track(spark, run, TASK_TIMEOUT_SECONDS,
-                                     f"{FEED_WATERMARK_SECONDS} seconds"))
+                                     f"{FEED_WATERMARK_SECONDS} seconds",
+                                     feed_folder=data_dir, files=FEED_FILES))
     merged = task_feed.merge_outcomes(runs.streamed_outcomes(spark, run),
                                       _feed_events(spark, data_dir), policy.as_of,
                                       TASK_TIMEOUT_SECONDS, FEED_WATERMARK_SECONDS)

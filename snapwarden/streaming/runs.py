@@ -62,11 +62,14 @@ def start_dedupe(spark: SparkSession, run: FeedRun, folder: str, files: str = "*
 
 def start_track(spark: SparkSession, run: FeedRun, timeout_seconds: int = 300,
                 watermark_delay: str = "10 minutes", available_now: bool = True,
-                interval: str = "1 minute"):
-    """Stage 2: one outcome per task from ``run.events`` into ``run.outcomes``."""
+                interval: str = "1 minute", feed_folder: str | None = None,
+                files: str = "*.parquet"):
+    """Stage 2: one outcome per task into ``run.outcomes``, from ``run.events`` or, with
+    ``feed_folder``, straight from the raw feed."""
     ship_package(spark)
-    outcomes = feed.track_stream(feed.read_deliveries(spark, run.events), timeout_seconds,
-                                 watermark_delay)
+    source = (feed.read_feed(spark, feed_folder, files) if feed_folder
+              else feed.read_deliveries(spark, run.events))
+    outcomes = feed.track_stream(source, timeout_seconds, watermark_delay)
     writer = (outcomes.writeStream.format("parquet").outputMode("append")
               .option("path", run.outcomes)
               .option("checkpointLocation", run.checkpoint("track")))

@@ -188,17 +188,20 @@ def _tracker(timeout_us: int, tombstone_us: int):
     return track
 
 
-def track_stream(deduped: DataFrame, timeout_seconds: int = 300,
+def track_stream(events: DataFrame, timeout_seconds: int = 300,
                  watermark_delay: str = "10 minutes",
                  tombstone_seconds: int = 4 * 86400, buckets: int = 256) -> DataFrame:
     """Per task, one outcome row, emitted once the watermark passes ``start + timeout``.
 
+    ``events`` may be the raw feed or the deduplicated one: statuses are normalised here and
+    a repeated event id is dropped while its task is pending or tombstoned.
     Event time is ``ts`` read as UTC. Tasks are tracked in ``buckets`` hash buckets of
     ``task_id``: each call settles every due task of a bucket at once, so Python runs per
     bucket and micro-batch, not per task. A settled task keeps a tombstone for
     ``tombstone_seconds`` so later status updates of it are ignored.
     """
-    timed = (deduped.withColumn("event_time", F.col("ts").cast("timestamp"))
+    timed = (events.withColumn("status", normalized_status("status"))
+             .withColumn("event_time", F.col("ts").cast("timestamp"))
              .withWatermark("event_time", watermark_delay)
              .withColumn("_bucket", F.pmod(F.xxhash64("task_id"), F.lit(buckets))))
     return timed.groupBy("_bucket").applyInPandasWithState(

@@ -260,3 +260,29 @@ def test_planning_stream_over_snapshots_equals_batch_planning(spark, scratch_dir
     batch = backup_cycle.plan_backups(t.servers, t.projects, t.volumes, t.backups, t.tasks,
                                       POLICY).select(*backup_cycle.PLANNED_TASK_COLUMNS)
     assert sorted(streamed.select(*batch.columns).collect()) == sorted(batch.collect())
+
+
+def test_tracker_reads_the_raw_feed(spark, scratch_dir):
+    t0 = datetime(2026, 12, 30, 10, 0)
+    # Made-up feed: task 1 completes in time; event 3 of task 2 is delivered twice, the
+    # second time much later; task 2 then fails in time.
+    data = [
+        (1, 1, None, "p", "planned", t0, t0),
+        (2, 1, "bk1", "p", " Available", t0 + timedelta(minutes=2), t0 + timedelta(minutes=2)),
+        (3, 2, "bk2", "p", "creating", t0 + timedelta(minutes=1), t0 + timedelta(minutes=1)),
+        (4, 2, None, "p", "error", t0 + timedelta(minutes=4), t0 + timedelta(minutes=4)),
+        (5, 3, None, "p", "planned", t0 + timedelta(hours=2), t0 + timedelta(hours=2)),
+        (3, 2, "bk2", "p", "creating", t0 + timedelta(minutes=1), t0 + timedelta(hours=3)),
+    ]
+    df = spark.createDataFrame(data, SCHEMAS["task_events"])
+    folder = _fresh(scratch_dir, "rawfeed")
+    run = runs.FeedRun(_fresh(scratch_dir, "rawrun"))
+    df.where(F.col("ingested_at") < t0 + timedelta(hours=3)).coalesce(1).write.parquet(
+        f"{folder}/first")
+    runs.run_to_end(runs.start_track(spark, run, feed_folder=folder))
+    df.where(F.col("ingested_at") >= t0 + timedelta(hours=3)).coalesce(1).write.parquet(
+        f"{folder}/second")
+    runs.run_to_end(runs.start_track(spark, run, feed_folder=folder))
+    streamed = {r["task_id"]: (r["outcome"], r["final_status"], r["backup_id"])
+                for r in runs.streamed_outcomes(spark, run).collect()}
+    assert streamed == {1: ("completed", "available", "bk1"), 2: ("failed", "error", "bk2")}
