@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from snapwarden.functions.text import short_backup_id
 from snapwarden.functions.times import ntz
-from snapwarden.operators import (access, history, inventory, lifecycle, reporting, retention,
-                                  task_events)
+from snapwarden.operators import (access, capacity, history, inventory, lifecycle, reporting,
+                                  retention, task_events)
 from snapwarden.operators.common import with_membership
 from snapwarden.plans import backup_cycle, outbox, reports, retention_sweep
 from snapwarden.policy import PLANNED, WIP, Policy
+from snapwarden.sources import snapshots
 from snapwarden.sources.tables import Tables
-from snapwarden.streaming import runs, task_feed
+from snapwarden.streaming import planning, runs, task_feed
 
 STANDARD_POLICY = Policy(as_of=datetime(2027, 1, 1))
 # The report job's settings: reports twice a day, no sender configured (log only).
@@ -323,12 +324,11 @@ def action_outbox(spark, data_dir, policy=STANDARD_POLICY,
 def update_rows(spark, data_dir) -> DataFrame:
     """Tasks with their latest create response applied: new backup id (null included) and
     update time. Tasks without a response keep their stored values."""
-    from snapwarden.sources.snapshots import update_rows as apply_changes
     t = _t(spark, data_dir)
     changes = lifecycle.create_responses(t.api_log).select(
         F.col("task_id").alias("id"), F.col("response_backup_id").alias("backup_id"),
         F.col("response_at").alias("updated_at"))
-    return apply_changes(t.raw("tasks"), changes, ["backup_id", "updated_at"]).select(
+    return snapshots.update_rows(t.raw("tasks"), changes, ["backup_id", "updated_at"]).select(
         "id", "backup_id", "backup_status", "updated_at")
 
 
@@ -415,13 +415,12 @@ def plan_retention_protected(spark, data_dir, policy=STANDARD_POLICY) -> DataFra
 
 def delete_rows(spark, data_dir, policy=STANDARD_POLICY) -> DataFrame:
     """The catalog without the rows the sweep drops."""
-    from snapwarden.sources.snapshots import delete_rows as remove
     t = _t(spark, data_dir)
     sweep = retention_sweep.plan_retention(t.backups, t.servers, t.projects, t.remote_backups,
                                            policy)
     keys = sweep.where(F.col("action") == "drop_row").select("id")
-    return remove(t.backups, keys).select("id", "backup_id", "volume_id", "instance_id",
-                                          "backup_completed", "created_at")
+    return snapshots.delete_rows(t.backups, keys).select(
+        "id", "backup_id", "volume_id", "instance_id", "backup_completed", "created_at")
 
 
 def retention_forecast(spark, data_dir, policy=STANDARD_POLICY) -> DataFrame:
@@ -626,8 +625,6 @@ def task_duration_quantiles(spark, data_dir, policy=STANDARD_POLICY) -> DataFram
 def plan_backups_stream(spark, data_dir, policy=STANDARD_POLICY) -> DataFrame:
     """Backup planning run as a stream over server snapshot files: each micro-batch of
     servers is planned against the current catalog and tasks; returns the planned tasks."""
-    from snapwarden.streaming import planning
-
     t = _t(spark, data_dir)
     run = runs.new_run(spark, "planning")
     out = f"{run.root}/planned"
@@ -645,14 +642,10 @@ def plan_backups_stream(spark, data_dir, policy=STANDARD_POLICY) -> DataFrame:
 
 def backup_storage_by_project(spark, data_dir) -> DataFrame:
     """Gigabytes held by listed backups per project and day, managed and unmanaged."""
-    from snapwarden.operators import capacity
-
     t = _t(spark, data_dir)
     return capacity.backup_storage_by_project(t.remote_backups, t.volumes, t.backups)
 
 
 def volume_backup_coverage(spark, data_dir, policy=STANDARD_POLICY) -> DataFrame:
     """Per volume, the share of days since its first completed backup that had one."""
-    from snapwarden.operators import capacity
-
     return capacity.volume_backup_coverage(_t(spark, data_dir).backups, policy.as_of)

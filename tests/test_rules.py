@@ -159,7 +159,8 @@ def test_soft_retention_statuses(spark):
     remote = rows(spark, "remote_backups", [
         {"backup_id": "a", "status": "available"}, {"backup_id": "b", "status": "error_restoring"},
         {"backup_id": "c", "status": "deleting"}, {"backup_id": "c", "status": "deleting"}])
-    got = {r["id"]: r["action"] for r in retention.soft_retention_actions(expired, remote).collect()}
+    actions = retention.soft_retention_actions(expired, remote).collect()
+    got = {r["id"]: r["action"] for r in actions}
     assert got == {1: "delete", 2: "delete", 3: "skip", 4: "drop_row", 5: "drop_row"}
 
 
@@ -176,7 +177,8 @@ def test_failure_detail_follows_first_marker(spark):
     tasks = rows(spark, "tasks", [
         {"id": 1, "backup_status": 3,
          "reason": "Backup (name: x) creation for the volume v failled. boom manually: no"},
-        {"id": 2, "backup_status": 3, "reason": "Backup b deletion failed. Need delete manually: " + "e" * 80},
+        {"id": 2, "backup_status": 3,
+         "reason": "Backup b deletion failed. Need delete manually: " + "e" * 80},
         {"id": 3, "backup_status": 3, "reason": None},
     ])
     got = {r["id"]: (r["reason_code"], r["detail"])

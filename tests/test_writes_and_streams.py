@@ -89,7 +89,8 @@ def test_report_commit_logs_and_purges(spark, scratch_dir):
     assert log.where(F.col("created_at") == F.lit(policy.as_of)).count() == n
     assert log.select("id").distinct().count() == log.count()
     remaining = spark.read.parquet(paths["tasks"])
-    assert remaining.count() == jobs.purge_reported_tasks(spark, str(data_root() / "sf0.01")).count()
+    expected = jobs.purge_reported_tasks(spark, str(data_root() / "sf0.01"))
+    assert remaining.count() == expected.count()
 
 
 def test_outbox_is_written_by_action(spark, scratch_dir):
