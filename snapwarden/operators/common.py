@@ -71,9 +71,12 @@ HOT_GROUP_ROWS = 5_000_000
 
 def group_sequence(df: DataFrame, group_cols: list[str], order: list[Column],
                    running: dict[str, Column] | None = None,
-                   hot_group_rows: int | None = None) -> DataFrame:
-    """``df`` plus ``seq`` (1-based row number within each group in ``order``) and, for each
-    ``running`` entry, its running sum within the group up to and including the row.
+                   hot_group_rows: int | None = None,
+                   previous: dict[str, str] | None = None) -> DataFrame:
+    """``df`` plus ``seq`` (1-based row number within each group in ``order``), for each
+    ``running`` entry its running sum within the group up to and including the row, and for
+    each ``previous`` entry (new name: column) the column's value on the group's previous
+    row (null on the first).
 
     One aggregate finds the largest group. When no group exceeds ``hot_group_rows``
     (default :data:`HOT_GROUP_ROWS`) this is
@@ -96,8 +99,18 @@ def group_sequence(df: DataFrame, group_cols: list[str], order: list[Column],
         frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         for name, value in running.items():
             out = out.withColumn(name, F.sum(value).over(frame))
+        for name, col in (previous or {}).items():
+            out = out.withColumn(name, F.lag(col).over(w))
         return out
-    return _split_group_sequence(df, group_cols, order, running)
+    out = _split_group_sequence(df, group_cols, order, running)
+    if previous:
+        prior = out.select(*group_cols, (F.col("seq") + 1).alias("_next_seq"),
+                           *[F.col(c).alias(name) for name, c in previous.items()])
+        cond = F.col("seq") == F.col("_next_seq")
+        for g in group_cols:
+            cond = cond & out[g].eqNullSafe(prior[g])
+        out = out.join(prior, cond, "left").select(out["*"], *[prior[n] for n in previous])
+    return out
 
 
 def _split_group_sequence(df, group_cols, order, running):

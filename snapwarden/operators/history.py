@@ -94,17 +94,11 @@ def orphan_incrementals(backups: DataFrame) -> DataFrame:
 
 def rpo_gaps(backups: DataFrame, long_gap_seconds: int = 36 * 3600) -> DataFrame:
     """Per volume with two or more completed backups: the longest gap between consecutive
-    ones in whole seconds, and how many gaps exceed ``long_gap_seconds``.
-
-    Consecutive rows are paired by their sequence number within the volume, an equi-join
-    on ``(volume_id, seq)`` that spreads a long history over many tasks.
-    """
+    ones in whole seconds, and how many gaps exceed ``long_gap_seconds``."""
     done = (backups.where((F.col("backup_completed") == 1) & F.col("volume_id").isNotNull())
             .select("volume_id", "id", "created_at"))
-    seq = group_sequence(done, ["volume_id"], [F.col("created_at"), F.col("id")])
-    prev = seq.select("volume_id", (F.col("seq") + 1).alias("seq"),
-                      F.col("created_at").alias("_prev"))
-    paired = seq.join(prev, ["volume_id", "seq"], "left")
+    paired = group_sequence(done, ["volume_id"], [F.col("created_at"), F.col("id")],
+                            previous={"_prev": "created_at"})
     gap_micros = F.timestamp_diff("MICROSECOND", F.col("_prev"), F.col("created_at"))
     return (paired.groupBy("volume_id")
             .agg(F.count(F.lit(1)).alias("backup_count"),

@@ -85,22 +85,26 @@ def deletion_order(expired: DataFrame) -> DataFrame:
 
 def protect_chains(backups: DataFrame, servers: DataFrame, policy: Policy) -> DataFrame:
     """Expired completed backups, with ``held`` true when a later row of the same volume and
-    chain survives: deleting them would orphan that incremental.
+    chain survives: deleting them would orphan that incremental."""
+    return held_backups(attach_retention(backups, servers, policy))
+
+
+def held_backups(dated: DataFrame) -> DataFrame:
+    """:func:`protect_chains` over catalog rows that already carry their ``cutoff``.
 
     The chain number is a running count of fulls. "A later row survives" compares each
     expired row with the latest surviving row of its (volume, chain), an aggregate that
     combines map-side, joined back on volume and chain.
     """
-    completed = backups.where(F.col("backup_completed") == 1)
-    dated = completed_chains(attach_retention(completed, servers, policy))
-    dated = dated.withColumn("_expired", F.coalesce(F.col("created_at") < F.col("cutoff"),
-                                                    F.lit(False)))
-    alive = (dated.where(~F.col("_expired"))
+    chained = completed_chains(dated.where(F.col("backup_completed") == 1))
+    chained = chained.withColumn("_expired", F.coalesce(F.col("created_at") < F.col("cutoff"),
+                                                        F.lit(False)))
+    alive = (chained.where(~F.col("_expired"))
              .groupBy("volume_id", "chain")
              .agg(F.max(F.struct("created_at", "id")).alias("_latest_alive"))
              .select(F.col("volume_id").alias("_v"), F.col("chain").alias("_c"),
                      "_latest_alive"))
-    expired = dated.where("_expired")
+    expired = chained.where("_expired")
     cond = F.col("volume_id").eqNullSafe(F.col("_v")) & (F.col("chain") == F.col("_c"))
     joined = expired.join(alive, cond, "left")
     held = F.coalesce(F.col("_latest_alive") > F.struct("created_at", "id"), F.lit(False))

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapwarden.operators.retention import (deletion_order, expired_backups,
-                                            protect_chains, retention_actions)
+from snapwarden.operators.retention import (attach_retention, deletion_order, held_backups,
+                                            retention_actions)
 from snapwarden.policy import Policy
 from snapwarden.sources.snapshots import delete_rows, write_snapshot
 
@@ -23,11 +23,12 @@ def plan_retention(backups: DataFrame, servers: DataFrame, projects: DataFrame,
                    remote_backups: DataFrame, policy: Policy) -> DataFrame:
     """Every expired catalog row with its cutoff, ``delete_rank`` and ``action``; with
     chain protection also ``held`` (and action ``hold`` for held rows)."""
-    expired = deletion_order(expired_backups(backups, servers, policy))
+    dated = attach_retention(backups, servers, policy)
+    expired = deletion_order(dated.where(F.col("created_at") < F.col("cutoff")))
     decided = retention_actions(expired.select(*SWEEP_COLUMNS), projects, remote_backups)
     if not policy.protect_chains:
         return decided
-    held = protect_chains(backups, servers, policy).select("id", "held")
+    held = held_backups(dated).select("id", "held")
     with_held = (decided.join(held, "id", "left")
                  .withColumn("held", F.coalesce(F.col("held"), F.lit(False))
                              & (F.col("backup_completed") == 1)))
