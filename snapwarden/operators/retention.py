@@ -90,7 +90,13 @@ def protect_chains(backups: DataFrame, servers: DataFrame, policy: Policy) -> Da
 
 
 def held_backups(dated: DataFrame) -> DataFrame:
-    """:func:`protect_chains` over catalog rows that already carry their ``cutoff``.
+    """:func:`protect_chains` over catalog rows that already carry their ``cutoff``."""
+    return flag_held(dated).select("id", "volume_id", "chain", "held")
+
+
+def flag_held(dated: DataFrame) -> DataFrame:
+    """The expired completed rows of ``dated`` (catalog rows with their ``cutoff``), with
+    their ``chain`` and ``held``.
 
     The chain number is a running count of fulls. "A later row survives" compares each
     expired row with the latest surviving row of its (volume, chain), an aggregate that
@@ -106,9 +112,9 @@ def held_backups(dated: DataFrame) -> DataFrame:
                      "_latest_alive"))
     expired = chained.where("_expired")
     cond = F.col("volume_id").eqNullSafe(F.col("_v")) & (F.col("chain") == F.col("_c"))
-    joined = expired.join(alive, cond, "left")
     held = F.coalesce(F.col("_latest_alive") > F.struct("created_at", "id"), F.lit(False))
-    return joined.select("id", "volume_id", "chain", held.alias("held"))
+    return (expired.join(alive, cond, "left")
+            .select(*dated.columns, "chain", held.alias("held")))
 
 
 def retention_actions(expired: DataFrame, projects: DataFrame,

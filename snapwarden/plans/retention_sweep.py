@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapwarden.operators.retention import (attach_retention, deletion_order, held_backups,
+from snapwarden.operators.retention import (attach_retention, deletion_order, flag_held,
                                             retention_actions)
 from snapwarden.policy import Policy
 from snapwarden.sources.snapshots import delete_rows, write_snapshot
@@ -22,17 +22,24 @@ SWEEP_COLUMNS = ("id", "backup_id", "instance_id", "project_id", "volume_id",
 def plan_retention(backups: DataFrame, servers: DataFrame, projects: DataFrame,
                    remote_backups: DataFrame, policy: Policy) -> DataFrame:
     """Every expired catalog row with its cutoff, ``delete_rank`` and ``action``; with
-    chain protection also ``held`` (and action ``hold`` for held rows)."""
+    chain protection also ``held`` (and action ``hold`` for held rows).
+
+    With protection, held flags are worked out on the completed rows (per volume) before
+    the rows are ranked per instance, so no join back on ``id`` is needed.
+    """
     dated = attach_retention(backups, servers, policy)
-    expired = deletion_order(dated.where(F.col("created_at") < F.col("cutoff")))
-    decided = retention_actions(expired.select(*SWEEP_COLUMNS), projects, remote_backups)
+    expired = dated.where(F.col("created_at") < F.col("cutoff"))
+    columns = list(SWEEP_COLUMNS)
+    if policy.protect_chains:
+        completed = F.coalesce(F.col("backup_completed") == 1, F.lit(False))
+        expired = (flag_held(dated).drop("chain")
+                   .unionByName(expired.where(~completed).withColumn("held", F.lit(False))))
+        columns.append("held")
+    decided = retention_actions(deletion_order(expired).select(*columns), projects,
+                                remote_backups)
     if not policy.protect_chains:
         return decided
-    held = held_backups(dated).select("id", "held")
-    with_held = (decided.join(held, "id", "left")
-                 .withColumn("held", F.coalesce(F.col("held"), F.lit(False))
-                             & (F.col("backup_completed") == 1)))
-    return with_held.withColumn(
+    return decided.withColumn(
         "action", F.when(F.col("held"), F.lit("hold")).otherwise(F.col("action")))
 
 
