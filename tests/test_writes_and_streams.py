@@ -287,3 +287,53 @@ def test_tracker_reads_the_raw_feed(spark, scratch_dir):
     streamed = {r["task_id"]: (r["outcome"], r["final_status"], r["backup_id"])
                 for r in runs.streamed_outcomes(spark, run).collect()}
     assert streamed == {1: ("completed", "available", "bk1"), 2: ("failed", "error", "bk2")}
+
+
+def test_lifecycle_commits_write_consistent_snapshots(spark, scratch_dir):
+    from snapwarden.operators import history, lifecycle
+    from snapwarden.plans import task_lifecycle
+
+    d = str(data_root() / "odd")
+    t = Tables(spark, d)
+    raw, n_tasks = t.raw("tasks"), t.raw("tasks").count()
+
+    dispatched = lifecycle.dispatch_tasks(t.tasks, t.projects, POLICY)
+    out = task_lifecycle.commit_dispatch(raw, dispatched, _fresh(scratch_dir, "dispatch"))
+    dropped = dispatched.where("outcome = 'dropped'").count()
+    requested = dispatched.where("outcome = 'requested'").select("id")
+    tasks = spark.read.parquet(out["tasks"])
+    assert tasks.count() == n_tasks - dropped
+    assert spark.read.parquet(out["create_requests"]).count() == requested.count()
+    assert tasks.join(requested, "id", "left_semi").where("backup_status = 4").count() == \
+        requested.count()
+
+    applied = lifecycle.apply_dispatch_results(t.tasks, t.api_log, POLICY)
+    out = task_lifecycle.commit_dispatch_results(raw, applied, _fresh(scratch_dir, "applied"))
+    tasks = spark.read.parquet(out["tasks"])
+    assert tasks.count() == n_tasks
+    accepted = applied.where("outcome = 'accepted'").select("id", "backup_id")
+    assert tasks.join(accepted, ["id", "backup_id"], "left_semi").where(
+        "backup_status = 1").count() == accepted.count()
+
+    for source, settled in (
+            ("reconcile", lifecycle.reconcile_tasks(t.tasks, t.projects, t.remote_backups,
+                                                    t.api_log)),
+            ("timeout", lifecycle.cancel_timed_out_tasks(
+                t.tasks, t.projects, t.remote_backups, t.api_log, POLICY, jobs.CYCLE_START))):
+        out = task_lifecycle.commit_settled(raw, t.backups, settled, source, POLICY,
+                                            _fresh(scratch_dir, source))
+        dropped = settled.where("outcome = 'dropped'").count()
+        added = lifecycle.record_backups(settled, t.backups, POLICY).count()
+        assert spark.read.parquet(out["tasks"]).count() == n_tasks - dropped
+        catalog = spark.read.parquet(out["backups"])
+        assert catalog.count() == t.backups.count() + added
+        assert catalog.select("id").distinct().count() == catalog.count()
+        assert (spark.read.parquet(out["delete_requests"]).count()
+                == settled.where("delete_request").count())
+
+    checked = history.validate_catalog(t.backups, POLICY.as_of)
+    out = task_lifecycle.commit_validation(checked, _fresh(scratch_dir, "validation"))
+    clean = spark.read.parquet(out["backups"]).count()
+    quarantined = spark.read.parquet(out["quarantine"]).count()
+    assert clean + quarantined == t.backups.count()
+    assert quarantined == jobs.validate_catalog(spark, d).count()
