@@ -54,13 +54,12 @@ _SHIPPED: set[int] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in executor Python workers, as ``--py-files`` would.
 
-    Jobs with pandas stages call this; it zips the package once per Spark context into the
-    checkpoint folder and adds it with ``addPyFile``. Nothing happens when the package is
-    installed on the executors already.
+    Jobs with Python stages call this; it zips the package once per Spark context into a
+    temporary file of the driver, from which ``addPyFile`` serves it to the executors.
+    Nothing happens when the package is installed on the executors already.
     """
     import importlib.util
     import shutil
-    import uuid
     from pathlib import Path
 
     sc = spark.sparkContext
@@ -68,7 +67,6 @@ def ship_package(spark: SparkSession) -> None:
         return
     _SHIPPED.add(id(sc))
     package_dir = Path(importlib.util.find_spec("snapwarden").origin).parent
-    target = f"{checkpoint_dir(spark)}/snapwarden-package-{uuid.uuid4().hex}"
-    archive = shutil.make_archive(target, "zip", root_dir=package_dir.parent,
-                                  base_dir=package_dir.name)
-    sc.addPyFile(archive)
+    target = f"{tempfile.mkdtemp(prefix='snapwarden-package-')}/snapwarden-package"
+    sc.addPyFile(shutil.make_archive(target, "zip", root_dir=package_dir.parent,
+                                     base_dir=package_dir.name))
