@@ -161,14 +161,16 @@ def _groups(parts: Parts, words: int, percent: int) -> DataFrame:
              .select("fingerprint", F.coalesce("root", "node").alias("root")))
     rows = (sets.select("part", "row", "doc_id", "n_shingles", "fingerprint")
             .join(named, "fingerprint", "left")
-            .withColumn("root", F.when(F.col("n_shingles") > 0, F.col("root"))))
+            # Rows that link with nothing get a root of their own, so they spread over tasks.
+            .withColumn("root", F.when(F.col("n_shingles") > 0, F.col("root")))
+            .withColumn("root", F.coalesce("root", -1 - F.col("row"))))
     best = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
-    firsts = (rows.where(F.col("root").isNotNull()).groupBy("root")
+    firsts = (rows.where("root >= 0").groupBy("root")
               .agg(F.min(best).alias("best"))
               .select("root", F.col("best.doc_id").alias("least"), F.col("best.row").alias("kept")))
     return rows.join(firsts, "root", "left").select(
         "part", "row", "doc_id", "n_shingles",
-        F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("least"))
+        F.when(F.col("root") < 0, F.col("doc_id")).otherwise(F.col("least"))
         .alias("component_id"),
         (F.coalesce("kept", "row") == F.col("row")).alias("first"))
 
