@@ -44,6 +44,10 @@ def save(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: A part has this many documents at most (as a power of 2), which bounds a task's memory.
+PART_ROWS_LOG2 = 13
+
+
 class Parts:
     """Documents in a table bucketed by ``part``, with the columns ``part``, ``row`` (unique),
     ``doc_id``, ``text`` and ``rest``, a struct of all others."""
@@ -57,8 +61,8 @@ class Parts:
         self.rest = [c for c in docs.columns if c not in (id_column, text_column)]
         rest = F.struct(*[F.col(f"`{c}`") for c in self.rest] or [F.lit(True).alias("none")])
         name = f"snapwarden_parts_{uuid.uuid4().hex}"
-        (docs.select(F.spark_partition_id().cast("long").alias("part"),
-                     F.monotonically_increasing_id().alias("row"),
+        row = F.monotonically_increasing_id()
+        (docs.select(F.shiftright(row, PART_ROWS_LOG2).alias("part"), row.alias("row"),
                      F.col(id_column).cast("long").alias("doc_id"),
                      F.col(text_column).alias("text"), rest.alias("rest"))
          .write.option("path", work_folder(spark, "parts")).option("compression", "zstd")
