@@ -18,7 +18,7 @@ def components(links: DataFrame) -> DataFrame:
     """
     links = save(links.where("a <> b").select(F.greatest("a", "b").alias("a"),
                                               F.least("a", "b").alias("b")).distinct(), "links")
-    before = None
+    before = _digest(links)
     while True:
         both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
@@ -30,9 +30,13 @@ def components(links: DataFrame) -> DataFrame:
                               F.struct(F.col("b").alias("a"), F.col("least").alias("b"))))
             .alias("link")).select("link.*").where("a <> b").distinct()
         links = save(small, "links")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        now = _digest(links)
         if now == before:
             break
         before = now
     return links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionAll(
         links.select("b", "b").distinct())
+
+
+def _digest(links: DataFrame) -> tuple:
+    return links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
