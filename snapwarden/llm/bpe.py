@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from snapwarden.llm.parts import with_columns_replaced
+from snapwarden.llm.words import EXACT, hash_words, text_bytes, word_spans
 from snapwarden.session import ship_package
 
 #: A worker forgets its chunks when it knows so many, which bounds its memory.
@@ -54,33 +55,40 @@ class ChunkTable:
         self._clear()
 
     def _clear(self) -> None:
-        self.codes: dict[str, int] = {}
+        self.codes: dict[int, int] = {}  # by hash
         self.ids, self.starts, self.lengths = array("i"), array("q"), array("i")
 
-    def _learn(self, chunks: list[str]) -> None:
+    def _learn(self, hashes: list[int], chunks: list[str]) -> None:
         ids, lengths = self.encode_chunks(chunks)
-        self.codes.update(zip(chunks, range(len(self.codes), len(self.codes) + len(chunks)),
+        self.codes.update(zip(hashes, range(len(self.codes), len(self.codes) + len(chunks)),
                               strict=True))
         self.starts.frombytes((len(self.ids) + np.cumsum(lengths) - lengths).astype("i8").tobytes())
         self.lengths.frombytes(lengths.astype("i4").tobytes())
         self.ids.frombytes(ids.astype("i4").tobytes())
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and where each text's ids start (then the total)."""
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        new = set(chain.from_iterable(split)).difference(self.codes)
-        if len(self.codes) + len(new) > self.limit and self.codes:
+        data, at = text_bytes(texts)
+        begins, ends, firsts = word_spans(data, at)
+        hashes, which = np.unique(hash_words(data, at, EXACT)[0], return_inverse=True)
+        if len(self.codes) + len(hashes) > self.limit:
             self._clear()
-            new = set(chain.from_iterable(split))
-        self._learn(list(new))
-        counts = np.fromiter(map(len, split), np.int64, len(split))
-        codes = np.fromiter(map(self.codes.__getitem__, chain.from_iterable(split)), np.int64,
-                            int(counts.sum()))
+        keys = hashes.tolist()
+        codes = np.fromiter((self.codes.get(k, -1) for k in keys), np.int64, len(keys))
+        new = np.flatnonzero(codes < 0)
+        if len(new):
+            place = np.empty(len(keys), np.int64)
+            place[which] = np.arange(len(which))
+            whole = data.tobytes()
+            codes[new] = len(self.codes) + np.arange(len(new))
+            self._learn(hashes[new].tolist(), [
+                whole[a:b].decode() for a, b in zip(begins[place[new]].tolist(),
+                                                    ends[place[new]].tolist(), strict=True)])
+        codes = codes[which]
         lengths = np.array(self.lengths, np.int64)[codes]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        at = np.repeat(np.array(self.starts, np.int64)[codes] - ends[:-1], lengths)
-        ids = np.array(self.ids, np.int32)[at + np.arange(ends[-1])]
-        return ids, ends[np.concatenate([[0], np.cumsum(counts)])]
+        stops = np.concatenate([[0], np.cumsum(lengths)])
+        spots = np.repeat(np.array(self.starts, np.int64)[codes] - stops[:-1], lengths)
+        return np.array(self.ids, np.int32)[spots + np.arange(stops[-1])], stops[firsts]
 
 
 class FragmentEncoder:
@@ -197,7 +205,7 @@ def _fragment_table(tokenizer_file: str) -> ChunkTable:
 
 @functools.lru_cache(maxsize=2)
 def library_table(tokenizer_file: str) -> ChunkTable:
-    """Chunks encoded by the ``tokenizers`` library itself."""
+    """Chunks encoded by the ``tokenizers`` library itself; the file names a special token."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
@@ -205,10 +213,28 @@ def library_table(tokenizer_file: str) -> ChunkTable:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
+    mark_id, mark = next((i, t.content) for i, t in
+                         tokenizer.get_added_tokens_decoder().items() if t.special)
+
     def encode(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        rows = [e.ids for e in tokenizer.encode_batch(chunks, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, rows), np.int64, len(rows))
-        return np.fromiter(chain.from_iterable(rows), np.int64, int(lengths.sum())), lengths
+        """Many chunks go in one text, with a special token after each to tell their ids apart;
+        a chunk that holds this token itself is encoded alone."""
+        alone = {k: tokenizer.encode(c, add_special_tokens=False).ids
+                 for k, c in enumerate(chunks) if mark in c}
+        joined = [mark.join(["" if k in alone else c for k, c in
+                             enumerate(chunks[low:low + 1000], low)] + [""])
+                  for low in range(0, len(chunks), 1000)]
+        rows = tokenizer.encode_batch_fast(joined, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(e.ids for e in rows), np.int64)
+        ends = np.flatnonzero(ids == mark_id)
+        lengths = np.diff(ends, prepend=-1) - 1
+        ids = ids[ids != mark_id]
+        if alone:
+            pieces = np.split(ids, np.cumsum(lengths)[:-1])
+            for k, own in alone.items():
+                pieces[k], lengths[k] = np.array(own, np.int64), len(own)
+            ids = np.concatenate(pieces)
+        return ids, lengths
 
     return ChunkTable(encode)
 
@@ -219,7 +245,7 @@ def encode_column(table: ChunkTable, texts: pa.Array) -> Iterator[tuple[int, pa.
     group = np.cumsum(lengths) // _BATCH_CHARS
     edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
     for low, high in zip(edges, edges[1:], strict=False):
-        ids, at = table.encode(texts.slice(low, high - low).to_pylist())
+        ids, at = table.encode(texts.slice(low, high - low))
         yield low, pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids, pa.int32()))
 
 

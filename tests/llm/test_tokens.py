@@ -3,6 +3,7 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from snapwarden.llm import bpe, token_files
@@ -28,9 +29,9 @@ def test_cuts_never_split_a_token(tokenizer_file):
 
 def test_table_forgets_chunks_beyond_its_limit(tokenizer_file):
     table = bpe.ChunkTable(bpe.FragmentEncoder(tokenizer_file).encode_chunks, limit=3)
-    first = table.encode(["a b c", "d"])[0].tolist()
-    assert table.encode(["e f"])[0].tolist() != first
-    assert table.encode(["a b c", "d"])[0].tolist() == first
+    first = table.encode(pa.array(["a b c", "d"]))[0].tolist()
+    assert table.encode(pa.array(["e f"]))[0].tolist() != first
+    assert table.encode(pa.array(["a b c", "d"]))[0].tolist() == first
 
 
 def test_files_give_back_ids_in_order(spark, odd_docs, no_docs, tokenizer_file, scratch_dir):
