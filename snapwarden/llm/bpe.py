@@ -33,7 +33,7 @@ from snapwarden.llm.words import EXACT, hash_words, text_bytes, word_spans
 from snapwarden.session import ship_package
 
 #: A worker forgets its chunks when it knows so many, which bounds its memory.
-KNOWN_CHUNKS = 600_000
+KNOWN_CHUNKS = 2_000_000
 _WHITE = regex.compile(r"\s+")
 _BATCH_CHARS = 4_000_000
 
@@ -55,13 +55,11 @@ class ChunkTable:
         self._clear()
 
     def _clear(self) -> None:
-        self.codes: dict[int, int] = {}  # by hash
+        self.hashes, self.codes = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.ids, self.starts, self.lengths = array("i"), array("q"), array("i")
 
-    def _learn(self, hashes: list[int], chunks: list[str]) -> None:
+    def _learn(self, chunks: list[str]) -> None:
         ids, lengths = self.encode_chunks(chunks)
-        self.codes.update(zip(hashes, range(len(self.codes), len(self.codes) + len(chunks)),
-                              strict=True))
         self.starts.frombytes((len(self.ids) + np.cumsum(lengths) - lengths).astype("i8").tobytes())
         self.lengths.frombytes(lengths.astype("i4").tobytes())
         self.ids.frombytes(ids.astype("i4").tobytes())
@@ -70,25 +68,32 @@ class ChunkTable:
         """All ids in a row, and where each text's ids start (then the total)."""
         data, at = text_bytes(texts)
         begins, ends, firsts = word_spans(data, at)
+        if not len(begins):
+            return np.zeros(0, np.int32), firsts
         hashes, which = np.unique(hash_words(data, at, EXACT)[0], return_inverse=True)
         if len(self.codes) + len(hashes) > self.limit:
             self._clear()
-        keys = hashes.tolist()
-        codes = np.fromiter((self.codes.get(k, -1) for k in keys), np.int64, len(keys))
-        new = np.flatnonzero(codes < 0)
+        spot = np.searchsorted(self.hashes, hashes)
+        known = np.append(self.hashes, np.uint64(0))[spot] == hashes
+        known &= spot < len(self.hashes)
+        new = np.flatnonzero(~known)
         if len(new):
-            place = np.empty(len(keys), np.int64)
+            place = np.empty(len(hashes), np.int64)
             place[which] = np.arange(len(which))
-            whole = data.tobytes()
-            codes[new] = len(self.codes) + np.arange(len(new))
-            self._learn(hashes[new].tolist(), [
-                whole[a:b].decode() for a, b in zip(begins[place[new]].tolist(),
-                                                    ends[place[new]].tolist(), strict=True)])
-        codes = codes[which]
-        lengths = np.array(self.lengths, np.int64)[codes]
-        stops = np.concatenate([[0], np.cumsum(lengths)])
-        spots = np.repeat(np.array(self.starts, np.int64)[codes] - stops[:-1], lengths)
-        return np.array(self.ids, np.int32)[spots + np.arange(stops[-1])], stops[firsts]
+            whole, place = data.tobytes(), place[new]
+            codes = len(self.codes) + np.arange(len(new))
+            self._learn([whole[a:b].decode() for a, b in
+                         zip(begins[place].tolist(), ends[place].tolist(), strict=True)])
+            self.codes = np.insert(self.codes, spot[new], codes)
+            self.hashes = np.insert(self.hashes, spot[new], hashes[new])
+            spot = np.searchsorted(self.hashes, hashes)
+        codes = self.codes[spot][which]
+        lengths = np.frombuffer(self.lengths, np.int32)[codes]
+        stops = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+        spots = np.repeat(np.frombuffer(self.starts, np.int64)[codes] - stops[:-1], lengths)
+        spots += np.arange(stops[-1])
+        return np.frombuffer(self.ids, np.int32)[spots] if len(spots) else np.zeros(
+            0, np.int32), stops[firsts]
 
 
 class FragmentEncoder:
