@@ -33,7 +33,7 @@ from snapwarden.llm.words import EXACT, hash_words, text_bytes, word_spans
 from snapwarden.session import ship_package
 
 #: A worker forgets its chunks when it knows so many, which bounds its memory.
-KNOWN_CHUNKS = 2_000_000
+KNOWN_CHUNKS = 1_500_000
 _WHITE = regex.compile(r"\s+")
 _BATCH_CHARS = 4_000_000
 
