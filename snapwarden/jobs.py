@@ -558,55 +558,51 @@ def deletion_guard(spark, data_dir) -> DataFrame:
 
 # Timeout from a task's first event to its outcome, and the streams' watermark delay.
 TASK_TIMEOUT_SECONDS = 300
-FEED_WATERMARK_SECONDS = 600
-FEED_FILES = "task_events*.parquet"
+
+
+def _stream_path(data_dir, table) -> str:
+    """A pattern that matches exactly this table, which may be one file or a folder: streams
+    read a folder or a pattern, never a single file."""
+    return f"{data_dir.rstrip('/')}/{table}[.]parquet"
 
 
 def _feed_events(spark, data_dir) -> DataFrame:
-    """The whole feed deduplicated with the batch rules (the catch-up view)."""
+    """The whole feed deduplicated with the batch rules."""
     return task_events.dedupe_events(_t(spark, data_dir).task_events)
 
 
-def _tracked(spark, data_dir, policy) -> tuple[runs.FeedRun, DataFrame]:
-    run = runs.new_run(spark, "track")
-    runs.run_to_end(runs.start_track(spark, run, TASK_TIMEOUT_SECONDS,
-                                     f"{FEED_WATERMARK_SECONDS} seconds",
-                                     feed_folder=data_dir, files=FEED_FILES))
-    merged = task_feed.merge_outcomes(runs.streamed_outcomes(spark, run),
-                                      _feed_events(spark, data_dir), policy.as_of,
-                                      TASK_TIMEOUT_SECONDS, FEED_WATERMARK_SECONDS)
-    return run, merged
+def _followed(spark, data_dir) -> runs.FeedRun:
+    run = runs.new_run(spark, "follow")
+    runs.run_to_end(runs.start_follow(spark, run, _stream_path(data_dir, "task_events")))
+    return run
 
 
 def dedupe_task_events_stream(spark, data_dir) -> DataFrame:
     """The feed ingested once: one row per event id, earliest delivery, status normalised.
     Runs the streaming dedupe to the end of the feed and returns its output table."""
     run = runs.new_run(spark, "dedupe")
-    runs.run_to_end(runs.start_dedupe(spark, run, data_dir, FEED_FILES))
+    runs.run_to_end(runs.start_dedupe(spark, run, _stream_path(data_dir, "task_events")))
     return runs.deduplicated_events(spark, run)
 
 
 def task_status_counts_stream(spark, data_dir) -> DataFrame:
-    """Running event and task counts per project and status, after the whole feed."""
-    run = runs.new_run(spark, "counts")
-    runs.run_to_end(runs.start_dedupe(spark, run, data_dir, FEED_FILES))
-    runs.run_to_end(runs.start_counts(spark, run))
-    return task_feed.status_counts_from_batches(spark, run.triples)
+    """Event and task counts per project and status, from the followed tasks."""
+    run = _followed(spark, data_dir)
+    return task_events.status_counts(task_feed.followed_events(spark, run.tasks))
 
 
 def track_tasks_stream(spark, data_dir, policy=STANDARD_POLICY) -> DataFrame:
-    """One outcome per task: the stream's outcomes, with tasks it could not settle exactly
-    (late events, still open at the end) settled by the batch rules."""
-    _, merged = _tracked(spark, data_dir, policy)
-    return merged.select("task_id", "outcome", "final_status", "backup_id", "settled_at")
+    """One outcome per task, from the stream that follows the tasks."""
+    run = _followed(spark, data_dir)
+    return runs.outcomes(spark, run, policy.as_of, TASK_TIMEOUT_SECONDS).select(
+        "task_id", "outcome", "final_status", "backup_id", "settled_at")
 
 
 def report_windows_stream(spark, data_dir, policy=STANDARD_POLICY) -> DataFrame:
-    """Settled tasks per project and UTC day. The windows stream runs over the streamed
-    outcomes; the result counts the final (merged) outcomes."""
-    run, merged = _tracked(spark, data_dir, policy)
-    runs.run_to_end(runs.start_windows(spark, run))
-    return task_feed.final_windows(merged)
+    """Settled tasks per project and UTC day, from the stream that follows the tasks."""
+    run = _followed(spark, data_dir)
+    return task_events.settled_windows(
+        runs.outcomes(spark, run, policy.as_of, TASK_TIMEOUT_SECONDS))
 
 
 def stuck_wip_age(spark, data_dir, policy=STANDARD_POLICY) -> DataFrame:
@@ -629,7 +625,7 @@ def plan_backups_stream(spark, data_dir, policy=STANDARD_POLICY) -> DataFrame:
     run = runs.new_run(spark, "planning")
     out = f"{run.root}/planned"
     query = planning.start_planning(
-        spark, data_dir, "servers*.parquet",
+        spark, _stream_path(data_dir, "servers"),
         lambda: {"projects": t.projects, "volumes": t.volumes, "backups": t.backups,
                  "tasks": t.tasks},
         policy, out, run.checkpoint("planning"))

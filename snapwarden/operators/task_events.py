@@ -1,9 +1,7 @@
 """The task status feed over a whole table: deduplicated events, each task's outcome,
 settled tasks per day, status counts and task durations.
 
-These are the exact rules the streaming queries in :mod:`snapwarden.streaming` apply
-incrementally; run as a batch they settle the tasks a stream could not (late events,
-tasks still open when the stream stopped).
+The streams in :mod:`snapwarden.streaming` keep the events; these rules say what follows.
 """
 
 from __future__ import annotations
@@ -23,17 +21,17 @@ SETTLED_OUTCOMES = ("completed", "failed", "timed_out")
 
 
 def normalized_status(col: str | Column = "status") -> Column:
-    """Status trimmed of spaces and lower-cased."""
+    """Status trimmed of white space and lower-cased."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.lower(F.trim(c))
+    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
 
 
 def dedupe_events(events: DataFrame) -> DataFrame:
-    """One row per ``event_id``: the earliest delivery (by ``ingested_at``, then ``ts``),
-    status normalised. An aggregate, so redeliveries combine map-side."""
+    """One row per ``event_id``: the earliest delivery (by ``ingested_at``, then ``ts``,
+    then the other columns, so that order of arrival never matters), status normalised. An aggregate, so redeliveries combine map-side."""
     cols = ["task_id", "backup_id", "project_id", "status", "ts", "ingested_at"]
     first = (events.groupBy("event_id")
-             .agg(F.min_by(F.struct(*cols), F.struct("ingested_at", "ts")).alias("e")))
+             .agg(F.min_by(F.struct(*cols), F.struct("ingested_at", "ts", *cols)).alias("e")))
     return first.select("event_id", *[F.col(f"e.{c}").alias(c) for c in cols]).withColumn(
         "status", normalized_status("status"))
 

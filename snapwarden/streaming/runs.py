@@ -1,14 +1,16 @@
-"""Running the task-feed streams: each stage reads the previous stage's output table, keeps
-its own checkpoint, and can be stopped and restarted at any point without repeats."""
+"""Running the task-feed streams: each keeps its own table and checkpoint, and can be stopped
+and restarted at any point."""
 
 from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapwarden.session import checkpoint_dir, ship_package
+from snapwarden.operators.task_events import task_outcomes
+from snapwarden.session import checkpoint_dir
 from snapwarden.streaming import task_feed as feed
 
 
@@ -23,16 +25,8 @@ class FeedRun:
         return f"{self.root}/events"
 
     @property
-    def outcomes(self) -> str:
-        return f"{self.root}/outcomes"
-
-    @property
-    def windows(self) -> str:
-        return f"{self.root}/windows"
-
-    @property
-    def triples(self) -> str:
-        return f"{self.root}/status_triples"
+    def tasks(self) -> str:
+        return f"{self.root}/tasks"
 
     def checkpoint(self, stage: str) -> str:
         return f"{self.root}/_checkpoints/{stage}"
@@ -43,59 +37,30 @@ def new_run(spark: SparkSession, name: str) -> FeedRun:
     return FeedRun(f"{checkpoint_dir(spark)}/snapwarden/{name}/{uuid.uuid4().hex}")
 
 
-def _trigger(writer, available_now: bool, interval: str):
-    return writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime=interval)
+def _start(changed: DataFrame, path: str, checkpoint: str, available_now: bool, interval: str):
+    writer = (changed.writeStream.outputMode("update")
+              .foreachBatch(feed.write_batches_by_id(path))
+              .option("checkpointLocation", checkpoint))
+    return (writer.trigger(availableNow=True) if available_now
+            else writer.trigger(processingTime=interval)).start()
 
 
-def start_dedupe(spark: SparkSession, run: FeedRun, folder: str, files: str = "*.parquet",
+def start_dedupe(spark: SparkSession, run: FeedRun, feed_path: str,
                  max_files_per_trigger: int | None = None, available_now: bool = True,
                  interval: str = "1 minute"):
-    """Stage 1: new events of the feed, each event id once, into ``run.events``."""
-    ship_package(spark)
-    updates = feed.dedupe_stream(feed.read_feed(spark, folder, files, max_files_per_trigger))
-    writer = (updates.writeStream.outputMode("update")
-              .foreachBatch(feed.write_first_deliveries(run.events))
-              .option("checkpointLocation", run.checkpoint("dedupe")))
-    return _trigger(writer, available_now, interval).start()
-
-
-def start_track(spark: SparkSession, run: FeedRun, timeout_seconds: int = 300,
-                watermark_delay: str = "10 minutes", available_now: bool = True,
-                interval: str = "1 minute", feed_folder: str | None = None,
-                files: str = "*.parquet"):
-    """Stage 2: one outcome per task into ``run.outcomes``, from ``run.events`` or, with
-    ``feed_folder``, straight from the raw feed."""
-    ship_package(spark)
-    source = (feed.read_feed(spark, feed_folder, files) if feed_folder
-              else feed.read_deliveries(spark, run.events))
-    outcomes = feed.track_stream(source, timeout_seconds, watermark_delay)
-    writer = (outcomes.writeStream.format("parquet").outputMode("append")
-              .option("path", run.outcomes)
-              .option("checkpointLocation", run.checkpoint("track")))
-    return _trigger(writer, available_now, interval).start()
-
-
-def start_windows(spark: SparkSession, run: FeedRun, period_seconds: int = 86400,
-                  watermark_delay: str = "1 hour", available_now: bool = True,
-                  interval: str = "1 minute"):
-    """Stage 3: settled tasks per project and window from ``run.outcomes``."""
-    outcomes = spark.readStream.schema(feed.OUTCOME_SCHEMA).parquet(run.outcomes)
-    windows = feed.windows_stream(outcomes, period_seconds, watermark_delay)
-    writer = (windows.writeStream.format("parquet").outputMode("append")
-              .option("path", run.windows)
-              .option("checkpointLocation", run.checkpoint("windows")))
-    return _trigger(writer, available_now, interval).start()
-
-
-def start_counts(spark: SparkSession, run: FeedRun, available_now: bool = True,
+    """Keep the earliest delivery of every event in ``run.events``."""
+    rows = feed.read_feed(spark, feed_path, max_files_per_trigger)
+    return _start(feed.earliest_deliveries(rows), run.events, run.checkpoint("dedupe"),
+                  available_now, interval)
+
+
+def start_follow(spark: SparkSession, run: FeedRun, feed_path: str,
+                 max_files_per_trigger: int | None = None, available_now: bool = True,
                  interval: str = "1 minute"):
-    """Stage 4: running counts per project, status and task from ``run.events``."""
-    triples = feed.status_triples_stream(feed.read_deliveries(spark, run.events))
-    writer = (triples.writeStream.outputMode("update")
-              .foreachBatch(feed.write_batches_by_id(run.triples))
-              .option("checkpointLocation", run.checkpoint("counts")))
-    return _trigger(writer, available_now, interval).start()
+    """Keep the events of every task in ``run.tasks``."""
+    rows = feed.read_feed(spark, feed_path, max_files_per_trigger)
+    return _start(feed.events_by_task(rows), run.tasks, run.checkpoint("follow"),
+                  available_now, interval)
 
 
 def run_to_end(query) -> None:
@@ -104,8 +69,11 @@ def run_to_end(query) -> None:
 
 
 def deduplicated_events(spark: SparkSession, run: FeedRun) -> DataFrame:
-    return feed.read_deliveries(spark, run.events, stream=False)
+    """Every event once, as its earliest delivery has it."""
+    return feed.newest(spark, run.events, "event_id").select(*feed.EVENT_COLUMNS)
 
 
-def streamed_outcomes(spark: SparkSession, run: FeedRun) -> DataFrame:
-    return spark.read.schema(feed.OUTCOME_SCHEMA).parquet(run.outcomes)
+def outcomes(spark: SparkSession, run: FeedRun, as_of: datetime,
+             timeout_seconds: int = 300) -> DataFrame:
+    """Each followed task's one outcome as of a moment."""
+    return task_outcomes(feed.followed_events(spark, run.tasks), as_of, timeout_seconds)

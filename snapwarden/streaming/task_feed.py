@@ -1,265 +1,48 @@
 """The task status feed as Structured Streaming queries.
 
-Stages, each a query with its own checkpoint, joined by Parquet tables:
+Two streams read the feed, each with its own checkpoint and table:
 
-1. ``dedupe``: one row per ``event_id`` (its first delivery), status normalised.
-2. ``track``: per task, one final outcome, emitted when the watermark passes the task's
-   timeout; state is kept per hash bucket of task ids (the pending tasks' events, and a
-   tombstone per settled task so a task never emits twice).
-3. ``windows``: settled tasks per project and daily window of settle time, emitted once a
-   window is final (append mode, watermark on the settle time).
-4. ``counts``: running event and task counts per project and status.
+- ``dedupe`` keeps the earliest delivery of each event;
+- ``follow`` keeps, for each task, all events delivered for it so far.
 
-Events later than the watermark are not seen by stage 2; :func:`merge_outcomes` settles
-the affected tasks with the batch rules of :mod:`snapwarden.operators.task_events`.
+Both are built-in aggregations whose micro-batches write the rows that changed under their batch
+id. A replayed batch replaces its own folder, and readers take the newest row of each key, so
+neither a restart nor a late, repeated or misdated event can leave a wrong row behind. Outcomes,
+daily windows and status counts follow from the tasks' events by the rules of
+:mod:`snapwarden.operators.task_events`, whenever they are read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from datetime import datetime
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from snapwarden.operators.task_events import (ERROR_STATUS, PENDING_STATUSES,
-                                              SETTLED_OUTCOMES, normalized_status,
-                                              settled_windows, task_outcomes)
+from snapwarden.operators.task_events import dedupe_events
 from snapwarden.sources.schemas import SCHEMAS
 
 EVENT_COLUMNS = [f.name for f in SCHEMAS["task_events"].fields]
-OUTCOME_SCHEMA = ("task_id long, project_id string, start timestamp_ntz, outcome string, "
-                  "final_status string, backup_id string, settled_at timestamp_ntz")
-OUTCOME_COLUMNS = ["task_id", "project_id", "start", "outcome", "final_status", "backup_id",
-                   "settled_at"]
 
 
-def read_feed(spark: SparkSession, folder: str, files: str = "*.parquet",
-              max_files_per_trigger: int | None = None) -> DataFrame:
-    """The feed's Parquet files under ``folder`` (sub-folders included) whose names match
-    ``files``, as a stream with the declared schema. New files are picked up in arrival
-    order."""
+def read_feed(spark: SparkSession, feed: str, max_files_per_trigger: int | None = None
+              ) -> DataFrame:
+    """The Parquet files at ``feed`` (a file, a folder with sub-folders, or a pattern) as a
+    stream with the declared schema; new files are picked up in arrival order."""
     reader = (spark.readStream.schema(SCHEMAS["task_events"])
-              .option("pathGlobFilter", files).option("recursiveFileLookup", "true"))
+              .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
-
-
-# --- stage 1: first delivery per event ---------------------------------------------------
-
-def dedupe_stream(feed: DataFrame) -> DataFrame:
-    """Per ``event_id`` seen in a micro-batch: its earliest delivery so far (by
-    ``ingested_at``, then ``ts``; status trimmed and lower-cased) and the first and last
-    micro-batch times it was seen in. Update mode; :func:`first_deliveries` keeps the
-    event ids that are new in the batch.
-
-    A JVM-side aggregation keyed by event id: no Python runs per event, and a redelivery
-    however late only touches its own key's state.
-    """
-    cols = [c for c in EVENT_COLUMNS if c != "event_id"]
-    normalized = (feed.withColumn("status", normalized_status("status"))
-                  .withColumn("_batch_time", F.current_timestamp()))
-    return normalized.groupBy("event_id").agg(
-        F.min_by(F.struct(*cols), F.struct("ingested_at", "ts")).alias("e"),
-        F.min("_batch_time").alias("_first_seen"), F.max("_batch_time").alias("_last_seen"))
-
-
-def first_deliveries(updates: DataFrame) -> DataFrame:
-    """The events of an update batch that no earlier batch had: each event id once."""
-    cols = [c for c in EVENT_COLUMNS if c != "event_id"]
-    return (updates.where(F.col("_first_seen") == F.col("_last_seen"))
-            .select("event_id", *[F.col(f"e.{c}").alias(c) for c in cols]))
-
-
-def write_first_deliveries(path: str):
-    """``foreachBatch`` writer appending each batch's new events to ``path`` under
-    ``batch_id=<n>``; a replayed batch replaces its own folder, so no event is written
-    twice."""
-    def write(updates: DataFrame, batch_id: int) -> None:
-        (first_deliveries(updates).write.mode("overwrite")
-         .parquet(f"{path}/batch_id={batch_id}"))
-    return write
-
-
-def read_deliveries(spark: SparkSession, path: str, stream: bool = True) -> DataFrame:
-    """The deduplicated events written by :func:`write_first_deliveries`."""
-    if stream:
-        df = spark.readStream.schema(SCHEMAS["task_events"]).parquet(path)
-    else:
-        df = spark.read.schema(SCHEMAS["task_events"]).parquet(path)
-    return df.select(*EVENT_COLUMNS)
-
-
-# --- stage 2: one outcome per task -----------------------------------------------------
-
-_PENDING_COLUMNS = ["task_id", "event_id", "ts_us", "status", "backup_id", "project_id"]
-_TRACK_STATE = ("task_ids array<long>, event_ids array<long>, ts_us array<long>, "
-                "statuses array<string>, backup_ids array<string>, project_ids array<string>, "
-                "done_task_ids array<long>, done_until_us array<long>")
-
-
-def _nullable(series: pd.Series) -> list:
-    return series.astype(object).where(series.notna(), None).tolist()
+    return reader.parquet(feed)
 
 
-def settle_frame(events: pd.DataFrame, timeout_us: int) -> pd.DataFrame:
-    """Outcomes of tasks whose timeout has passed, from their events (columns
-    ``task_id, event_id, ts_us, status, backup_id, project_id``); the rules of
-    :func:`~snapwarden.operators.task_events.task_outcomes`, vectorised over tasks."""
-    ordered = events.sort_values(["task_id", "ts_us", "event_id"], kind="stable")
-    first = ordered.groupby("task_id", sort=False).head(1).set_index("task_id")
-    decisive = ordered[~ordered["status"].isin(PENDING_STATUSES)]
-    deciding = decisive.groupby("task_id", sort=False).head(1).set_index("task_id")
-    res = first[["ts_us", "project_id"]].rename(columns={"ts_us": "start_us"}).join(
-        deciding[["ts_us", "status"]].rename(columns={"ts_us": "dec_us",
-                                                      "status": "final_status"}))
-    deadline = res["start_us"] + timeout_us
-    in_time = res["dec_us"].notna() & (res["dec_us"] <= deadline)
-    res["outcome"] = [("failed" if st == ERROR_STATUS else "completed") if ok else "timed_out"
-                      for ok, st in zip(in_time, res["final_status"])]
-    res["settled_us"] = deadline.where(~in_time, res["dec_us"]).astype("int64")
-    with_ids = ordered[ordered["backup_id"].notna()].join(res["settled_us"], on="task_id")
-    last_ids = (with_ids[with_ids["ts_us"] <= with_ids["settled_us"]]
-                .groupby("task_id", sort=False)["backup_id"].last())
-    res = res.join(last_ids.rename("backup_id"))
-    return pd.DataFrame({
-        "task_id": res.index.astype("int64"),
-        "project_id": _nullable(res["project_id"]),
-        "start": pd.to_datetime(res["start_us"].to_numpy(), unit="us"),
-        "outcome": res["outcome"].tolist(),
-        "final_status": _nullable(res["final_status"]),
-        "backup_id": _nullable(res["backup_id"]),
-        "settled_at": pd.to_datetime(res["settled_us"].to_numpy(), unit="us"),
-    })
+def earliest_deliveries(feed: DataFrame) -> DataFrame:
+    """Per ``event_id`` its earliest delivery so far, by :func:`dedupe_events`'s rule."""
+    return dedupe_events(feed).select(*EVENT_COLUMNS)
 
 
-def _tracker(timeout_us: int, tombstone_us: int):
-    def track(key, batches: Iterator[pd.DataFrame], state: GroupState):
-        if state.exists:
-            tids, eids, ts, statuses, bids, pids, done_ids, done_until = state.get
-            pending = pd.DataFrame({"task_id": tids or [], "event_id": eids or [],
-                                    "ts_us": ts or [], "status": statuses or [],
-                                    "backup_id": bids or [], "project_id": pids or []},
-                                   columns=_PENDING_COLUMNS)
-            done = dict(zip(done_ids or [], done_until or []))
-        else:
-            pending, done = pd.DataFrame(columns=_PENDING_COLUMNS), {}
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        if not state.hasTimedOut:
-            rows = pd.concat(list(batches), ignore_index=True)
-            new = pd.DataFrame({
-                "task_id": rows["task_id"].astype("int64"),
-                "event_id": rows["event_id"].astype("int64"),
-                "ts_us": rows["ts"].to_numpy(dtype="datetime64[us]").astype("int64"),
-                "status": rows["status"].tolist(),
-                "backup_id": _nullable(rows["backup_id"]),
-                "project_id": _nullable(rows["project_id"])})
-            new = new[~new["task_id"].isin(list(done))]
-            parts = [p for p in (pending, new) if len(p)]
-            pending = (pd.concat(parts, ignore_index=True).drop_duplicates("event_id")
-                       if parts else pending)
-        if len(pending):
-            deadline = pending.groupby("task_id")["ts_us"].transform("min") + timeout_us
-            due = (deadline < watermark_us).to_numpy()
-            if due.any():
-                settled = settle_frame(pending[due], timeout_us)
-                starts_us = settled["start"].to_numpy(dtype="datetime64[us]").astype("int64")
-                for task_id, start_us in zip(settled["task_id"], starts_us):
-                    done[int(task_id)] = int(start_us) + timeout_us + tombstone_us
-                pending = pending[~due]
-                yield settled
-        done = {t: until for t, until in done.items() if until >= watermark_us}
-        if not len(pending) and not done:
-            state.remove()
-            return
-        state.update((pending["task_id"].astype("int64").tolist(),
-                      pending["event_id"].astype("int64").tolist(),
-                      pending["ts_us"].astype("int64").tolist(), pending["status"].tolist(),
-                      _nullable(pending["backup_id"]), _nullable(pending["project_id"]),
-                      list(done), list(done.values())))
-        if len(pending):
-            next_us = int(pending.groupby("task_id")["ts_us"].min().min()) + timeout_us
-        else:
-            next_us = min(done.values())
-        state.setTimeoutTimestamp(max(next_us // 1000, state.getCurrentWatermarkMs() + 1))
-    return track
-
-
-def track_stream(events: DataFrame, timeout_seconds: int = 300,
-                 watermark_delay: str = "10 minutes",
-                 tombstone_seconds: int = 4 * 86400, buckets: int = 256) -> DataFrame:
-    """Per task, one outcome row, emitted once the watermark passes ``start + timeout``.
-
-    ``events`` may be the raw feed or the deduplicated one: statuses are normalised here and
-    a repeated event id is dropped while its task is pending or tombstoned.
-    Event time is ``ts`` read as UTC. Tasks are tracked in ``buckets`` hash buckets of
-    ``task_id``: each call settles every due task of a bucket at once, so Python runs per
-    bucket and micro-batch, not per task. A settled task keeps a tombstone for
-    ``tombstone_seconds`` so later status updates of it are ignored.
-    """
-    timed = (events.withColumn("status", normalized_status("status"))
-             .withColumn("event_time", F.col("ts").cast("timestamp"))
-             .withWatermark("event_time", watermark_delay)
-             .withColumn("_bucket", F.pmod(F.xxhash64("task_id"), F.lit(buckets))))
-    return timed.groupBy("_bucket").applyInPandasWithState(
-        _tracker(timeout_seconds * 1_000_000, tombstone_seconds * 1_000_000),
-        OUTCOME_SCHEMA, _TRACK_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-
-
-def merge_outcomes(streamed: DataFrame, events: DataFrame, as_of: datetime,
-                   timeout_seconds: int = 300, watermark_seconds: int = 600) -> DataFrame:
-    """Final outcomes: the stream's rows, except tasks the stream could not settle exactly,
-    which the batch rules settle from all events.
-
-    Those are tasks the stream did not emit, tasks with an event delivered more than the
-    watermark delay after its time (it may have been dropped as late), and timed-out tasks
-    with events after their deadline (the stream emitted before they arrived).
-    """
-    late = (events.where(F.timestamp_diff("SECOND", F.col("ts"), F.col("ingested_at"))
-                         > watermark_seconds)
-            .select("task_id").distinct())
-    last_ts = events.groupBy("task_id").agg(F.max("ts").alias("_last_ts"))
-    kept = (streamed.join(late, "task_id", "left_anti")
-            .join(last_ts, "task_id", "left")
-            .where((F.col("outcome") != "timed_out") | (F.col("_last_ts") <= F.col("settled_at")))
-            .select(*OUTCOME_COLUMNS))
-    batch = task_outcomes(events, as_of, timeout_seconds).select(*OUTCOME_COLUMNS)
-    redo = batch.join(kept.select("task_id"), "task_id", "left_anti")
-    return kept.unionByName(redo)
-
-
-# --- stage 3: settled tasks per daily window ---------------------------------------------
-
-def windows_stream(outcomes: DataFrame, period_seconds: int = 86400,
-                   watermark_delay: str = "1 hour") -> DataFrame:
-    """Settled tasks per project and fixed window of settle time, one row per window once
-    the watermark passes its end."""
-    settled = (outcomes.where(F.col("outcome").isin(*SETTLED_OUTCOMES))
-               .withColumn("settled_time", F.col("settled_at").cast("timestamp"))
-               .withWatermark("settled_time", watermark_delay))
-    o = F.col("outcome")
-    agg = (settled.groupBy("project_id", F.window("settled_time", f"{period_seconds} seconds"))
-           .agg(*[F.count_if(o == name).alias(f"{name}_count") for name in SETTLED_OUTCOMES]))
-    return agg.select("project_id",
-                      F.col("window.start").cast("timestamp_ntz").alias("window_start"),
-                      F.col("window.end").cast("timestamp_ntz").alias("window_end"),
-                      *[f"{name}_count" for name in SETTLED_OUTCOMES])
-
-
-def final_windows(outcomes: DataFrame, period_seconds: int = 86400) -> DataFrame:
-    """Windows over final outcomes (stream rows merged with the batch catch-up)."""
-    return settled_windows(outcomes, period_seconds)
-
-
-# --- stage 4: running status counts ------------------------------------------------------
-
-def status_triples_stream(deduped: DataFrame) -> DataFrame:
-    """Running number of events per project, status and task (update mode)."""
-    return deduped.groupBy("project_id", "status", "task_id").agg(
-        F.count(F.lit(1)).alias("event_count"))
+def events_by_task(feed: DataFrame) -> DataFrame:
+    """Per ``task_id`` the distinct rows delivered for it so far: a handful for each task."""
+    rest = [c for c in EVENT_COLUMNS if c != "task_id"]
+    return feed.groupBy("task_id").agg(F.collect_set(F.struct(*rest)).alias("events"))
 
 
 def write_batches_by_id(path: str):
@@ -270,12 +53,15 @@ def write_batches_by_id(path: str):
     return write
 
 
-def status_counts_from_batches(spark: SparkSession, path: str) -> DataFrame:
-    """Current counts per project and status from the triples written per micro-batch: the
-    latest row of each triple, then events summed and tasks counted."""
+def newest(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """The row that the latest batch wrote for each ``key``."""
     rows = spark.read.parquet(path)
-    latest = (rows.groupBy("project_id", "status", "task_id")
-              .agg(F.max_by("event_count", "batch_id").alias("event_count")))
-    return (latest.groupBy("project_id", "status")
-            .agg(F.sum("event_count").cast("long").alias("event_count"),
-                 F.count(F.lit(1)).alias("task_count")))
+    columns = [c for c in rows.columns if c not in (key, "batch_id")]
+    return (rows.groupBy(key).agg(F.max_by(F.struct(*columns), "batch_id").alias("row"))
+            .select(key, "row.*"))
+
+
+def followed_events(spark: SparkSession, path: str) -> DataFrame:
+    """All events in the table of the ``follow`` stream, each once."""
+    rows = newest(spark, path, "task_id").select("task_id", F.inline("events"))
+    return dedupe_events(rows.select(*EVENT_COLUMNS))

@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import uuid
 from datetime import datetime, timedelta
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from snapwarden import jobs
@@ -164,129 +166,107 @@ def _feed_parts(spark, n_files):
 
 
 def _run_stages(spark, run, folder):
-    runs.run_to_end(runs.start_dedupe(spark, run, folder, "*.parquet", max_files_per_trigger=1))
-    runs.run_to_end(runs.start_track(spark, run))
-    runs.run_to_end(runs.start_counts(spark, run))
+    runs.run_to_end(runs.start_dedupe(spark, run, folder, max_files_per_trigger=1))
+    runs.run_to_end(runs.start_follow(spark, run, folder, max_files_per_trigger=1))
 
 
-def test_streams_over_batches_survive_a_restart(spark, scratch_dir):
-    parts, events = _feed_parts(spark, 6)
+def _check_against_batch_rules(spark, run, events):
+    exact = task_events.dedupe_events(events)
+    columns = task_feed.EVENT_COLUMNS
+    for kept in (runs.deduplicated_events(spark, run),
+                 task_feed.followed_events(spark, run.tasks)):
+        assert sorted(kept.select(columns).collect(), key=str) == sorted(
+            exact.select(columns).collect(), key=str)
+    outcomes = runs.outcomes(spark, run, POLICY.as_of)
+    want = task_events.task_outcomes(exact, POLICY.as_of)
+    assert sorted(outcomes.collect(), key=str) == sorted(want.collect(), key=str)
+    return {r["task_id"]: r["outcome"] for r in outcomes.collect()}
+
+
+def test_streams_over_batches_survive_a_restart_and_a_replay(spark, scratch_dir):
+    parts, events = _feed_parts(spark, 4)
     folder = _fresh(scratch_dir, "feed")
     run = runs.FeedRun(_fresh(scratch_dir, "run"))
-    # Three files arrive, the streams run and stop; three more arrive and they restart
-    # from their checkpoints.
-    for i, part in enumerate(parts[:3]):
-        part.write.parquet(f"{folder}/part{i:02d}")
-    _run_stages(spark, run, folder)
-    for i, part in enumerate(parts[3:], start=3):
-        part.write.parquet(f"{folder}/part{i:02d}")
+    for half in (parts[:2], parts[2:]):
+        for part in half:
+            part.write.parquet(f"{folder}/{uuid.uuid4().hex}")
+        _run_stages(spark, run, folder)
+    _check_against_batch_rules(spark, run, events)
+    for stage in ("dedupe", "follow"):  # as if the last batch had never been committed
+        commits = sorted((Path(run.checkpoint(stage)) / "commits").glob("[0-9]*"),
+                         key=lambda p: int(p.name))
+        commits[-1].unlink()
+        commits[-1].with_name(f".{commits[-1].name}.crc").unlink()
     _run_stages(spark, run, folder)
-    deduped = runs.deduplicated_events(spark, run)
-    exact = task_events.dedupe_events(events)
-    assert deduped.count() == deduped.select("event_id").distinct().count() == exact.count()
-    assert deduped.subtract(exact.select(*deduped.columns)).count() == 0
-    streamed = runs.streamed_outcomes(spark, run)
-    assert streamed.count() == streamed.select("task_id").distinct().count()
-    cols = task_feed.OUTCOME_COLUMNS
-    batch = task_events.task_outcomes(exact, POLICY.as_of).select(*cols)
-    merged = task_feed.merge_outcomes(streamed, exact, POLICY.as_of).select(*cols)
-    assert sorted(merged.collect()) == sorted(batch.collect())
-    # The stream rows the merge keeps agree with the batch rules for those tasks.
-    kept = merged.join(streamed.select("task_id"), "task_id", "left_semi")
-    assert kept.subtract(batch).count() == 0
-    counts = task_feed.status_counts_from_batches(spark, run.triples)
-    assert sorted(counts.collect()) == sorted(task_events.status_counts(exact).collect())
-    # Windows the stream emitted are final: each equals the batch count over the same
-    # streamed outcomes.
-    runs.run_to_end(runs.start_windows(spark, run))
-    emitted = spark.read.parquet(run.windows)
-    assert emitted.count() > 0
-    expected = task_events.settled_windows(streamed).select(*emitted.columns)
-    assert emitted.subtract(expected).count() == 0
-
-
-def test_late_event_is_settled_by_the_catch_up(spark, scratch_dir):
-    t0 = datetime(2026, 12, 30, 10, 0)
-    # Made-up feed: task 1 settles on time; task 2's error event arrives hours late,
-    # after the watermark moved past it, and is then delivered again.
+    _check_against_batch_rules(spark, run, events)
+
+
+def test_late_misdated_and_differing_deliveries_settle_by_the_rules(spark, scratch_dir):
+    t0 = datetime(2026, 12, 20, 10, 0)
+    minute, later = timedelta(minutes=1), t0 + timedelta(days=6)
+    # Made-up feed: task 1 completes and has an update six days later; task 2's error comes
+    # hours late; task 3's clock runs a year fast; task 4's event has two differing deliveries,
+    # the earlier of which arrives last.
     data = [
         (1, 1, None, "p", "planned", t0, t0),
-        (2, 1, "bk1", "p", "available", t0 + timedelta(minutes=2), t0 + timedelta(minutes=2)),
-        (3, 2, None, "p", "creating", t0 + timedelta(minutes=1), t0 + timedelta(minutes=1)),
-        (4, 3, None, "p", "planned", t0 + timedelta(hours=3), t0 + timedelta(hours=3)),
-        (5, 2, None, "p", " ERROR", t0 + timedelta(minutes=3), t0 + timedelta(hours=4)),
-        (5, 2, None, "p", " ERROR", t0 + timedelta(minutes=3), t0 + timedelta(hours=5)),
+        (2, 1, "bk1", "p", "\tAvailable\n", t0 + 2 * minute, t0 + 2 * minute),
+        (3, 2, None, "p", "creating", t0 + minute, t0 + minute),
+        (5, 3, None, "p", "planned", t0 + timedelta(days=365), t0 + minute),
+        (6, 4, "bk4", "p", "available", t0, t0 + 9 * minute),
+        (4, 2, None, "p", " ERROR", t0 + 3 * minute, t0 + timedelta(hours=4)),
+        (6, 4, "bk4", "p", "error", t0, t0 + 8 * minute),
+        (7, 1, "bk1", "p", "error", later, later),
     ]
+    columns = ["event_id", "task_id", "backup_id", "project_id", "status", "ts", "ingested_at"]
+    assert columns == task_feed.EVENT_COLUMNS
+    events = spark.createDataFrame(data, SCHEMAS["task_events"])
     folder = _fresh(scratch_dir, "late")
-    df = spark.createDataFrame(data, SCHEMAS["task_events"])
     run = runs.FeedRun(_fresh(scratch_dir, "laterun"))
-    arrivals = (df.where("event_id <= 4"), df.where("event_id = 5").orderBy("ingested_at").limit(1),
-                df.where("event_id = 5").orderBy(F.desc("ingested_at")).limit(1))
-    for i, arrived in enumerate(arrivals):
-        arrived.coalesce(1).write.parquet(f"{folder}/arrival{i}")
-        runs.run_to_end(runs.start_dedupe(spark, run, folder))
-        runs.run_to_end(runs.start_track(spark, run))
-    deduped = runs.deduplicated_events(spark, run)
-    assert deduped.count() == 5
-    assert deduped.where("event_id = 5").first()["ingested_at"] == t0 + timedelta(hours=4)
-    streamed = runs.streamed_outcomes(spark, run)
-    assert {r["task_id"]: r["outcome"] for r in streamed.collect()} == {1: "completed",
-                                                                        2: "timed_out"}
-    merged = task_feed.merge_outcomes(streamed, task_events.dedupe_events(df), POLICY.as_of)
-    assert {r["task_id"]: r["outcome"] for r in merged.collect()} == {
-        1: "completed", 2: "failed", 3: "timed_out"}
-
-
-def test_planning_stream_over_snapshots_equals_batch_planning(spark, scratch_dir):
+    for arrived in (data[:5], data[5:7], data[7:]):
+        spark.createDataFrame(arrived, SCHEMAS["task_events"]).coalesce(1).write.parquet(
+            f"{folder}/{uuid.uuid4().hex}")
+        _run_stages(spark, run, folder)
+    assert _check_against_batch_rules(spark, run, events) == {
+        1: "completed", 2: "failed", 3: "waiting", 4: "failed"}
+
+
+@pytest.mark.parametrize("name", ["dedupe_task_events_stream", "track_tasks_stream",
+                                  "report_windows_stream", "task_status_counts_stream",
+                                  "plan_backups_stream"])
+def test_streams_read_tables_stored_as_folders(spark, scratch_dir, name):
+    source = data_root() / "sf0.001"
+    folder = Path(_fresh(scratch_dir, "tables"))
+    folder.mkdir()
+    for path in source.glob("*.parquet"):
+        if path.stem in ("task_events", "servers"):
+            spark.read.parquet(str(path)).repartition(2).write.parquet(str(folder / path.name))
+        else:
+            (folder / path.name).symlink_to(path)
+    both = [sorted(getattr(jobs, name)(spark, str(d)).collect(), key=str) for d in (source, folder)]
+    assert both[0] and both[0] == both[1]
+
+
+def test_planning_stream_plans_each_attachment_once(spark, scratch_dir):
     from snapwarden.streaming import planning
 
     t = Tables(spark, str(data_root() / "sf0.01"))
-    folder = _fresh(scratch_dir, "snapshots")
-    out = _fresh(scratch_dir, "planned")
-    checkpoint = _fresh(scratch_dir, "planning-checkpoint")
+    folder, out, checkpoint = (_fresh(scratch_dir, n) for n in ("snapshots", "planned", "state"))
 
     def current():
         return {"projects": t.projects, "volumes": t.volumes, "backups": t.backups,
                 "tasks": t.tasks}
 
-    halves = t.servers.randomSplit([0.5, 0.5], seed=11)
-    for i, half in enumerate(halves):
-        half.coalesce(1).write.parquet(f"{folder}/snapshot{i}")
-        planning.start_planning(spark, folder, "*.parquet", current, POLICY, out,
-                                checkpoint).awaitTermination()
-    # A restart with nothing new plans nothing again.
-    planning.start_planning(spark, folder, "*.parquet", current, POLICY, out,
-                            checkpoint).awaitTermination()
-    streamed = spark.read.parquet(out).drop("batch_id")
+    for delivery in range(2):  # the same snapshot twice, with a restart between
+        t.servers.coalesce(1).write.parquet(f"{folder}/snapshot{delivery}")
+        planning.start_planning(spark, folder, current, POLICY, out, checkpoint).awaitTermination()
+    streamed = spark.read.parquet(out)
     batch = backup_cycle.plan_backups(t.servers, t.projects, t.volumes, t.backups, t.tasks,
                                       POLICY).select(*backup_cycle.PLANNED_TASK_COLUMNS)
-    assert sorted(streamed.select(*batch.columns).collect()) == sorted(batch.collect())
-
-
-def test_tracker_reads_the_raw_feed(spark, scratch_dir):
-    t0 = datetime(2026, 12, 30, 10, 0)
-    # Made-up feed: task 1 completes in time; event 3 of task 2 is delivered twice, the
-    # second time much later; task 2 then fails in time.
-    data = [
-        (1, 1, None, "p", "planned", t0, t0),
-        (2, 1, "bk1", "p", " Available", t0 + timedelta(minutes=2), t0 + timedelta(minutes=2)),
-        (3, 2, "bk2", "p", "creating", t0 + timedelta(minutes=1), t0 + timedelta(minutes=1)),
-        (4, 2, None, "p", "error", t0 + timedelta(minutes=4), t0 + timedelta(minutes=4)),
-        (5, 3, None, "p", "planned", t0 + timedelta(hours=2), t0 + timedelta(hours=2)),
-        (3, 2, "bk2", "p", "creating", t0 + timedelta(minutes=1), t0 + timedelta(hours=3)),
-    ]
-    df = spark.createDataFrame(data, SCHEMAS["task_events"])
-    folder = _fresh(scratch_dir, "rawfeed")
-    run = runs.FeedRun(_fresh(scratch_dir, "rawrun"))
-    df.where(F.col("ingested_at") < t0 + timedelta(hours=3)).coalesce(1).write.parquet(
-        f"{folder}/first")
-    runs.run_to_end(runs.start_track(spark, run, feed_folder=folder))
-    df.where(F.col("ingested_at") >= t0 + timedelta(hours=3)).coalesce(1).write.parquet(
-        f"{folder}/second")
-    runs.run_to_end(runs.start_track(spark, run, feed_folder=folder))
-    streamed = {r["task_id"]: (r["outcome"], r["final_status"], r["backup_id"])
-                for r in runs.streamed_outcomes(spark, run).collect()}
-    assert streamed == {1: ("completed", "available", "bk1"), 2: ("failed", "error", "bk2")}
+    planned = [sorted(rows.where("backup_status = 0").select(*batch.columns).collect(), key=str)
+               for rows in (streamed, batch)]
+    assert planned[0] and planned[0] == planned[1]
+    assert streamed.agg(F.min("id")).first()[0] > t.tasks.agg(F.max("id")).first()[0]
+    assert streamed.select("id").distinct().count() == streamed.count()
 
 
 def test_lifecycle_commits_write_consistent_snapshots(spark, scratch_dir):
@@ -307,6 +287,9 @@ def test_lifecycle_commits_write_consistent_snapshots(spark, scratch_dir):
     assert tasks.join(requested, "id", "left_semi").where("backup_status = 4").count() == \
         requested.count()
 
+    stamped = tasks.join(requested, "id", "left_semi").where(F.col("updated_at") > POLICY.as_of)
+    assert stamped.count() == requested.count()
+
     applied = lifecycle.apply_dispatch_results(t.tasks, t.api_log, POLICY)
     out = task_lifecycle.commit_dispatch_results(raw, applied, _fresh(scratch_dir, "applied"))
     tasks = spark.read.parquet(out["tasks"])
