@@ -64,7 +64,7 @@ def filter_condition(table: str, filters: dict) -> Column:
                 lit = ntz(datetime.fromisoformat(value))
             else:
                 lit = F.lit(value)
-            term_cond = F.coalesce(_OPERATORS[op](col, lit), F.lit(False))
+            term_cond = _OPERATORS[op](col, lit)
         cond = cond & term_cond
     return cond
 
@@ -107,7 +107,8 @@ def page_after(df: DataFrame, marker: dict | None, limit: int, first_row_no: int
     if marker is None:
         return sort_limit(df, limit, sort_key).where(F.lit(False))
     k, i = F.col(sort_key), F.col("id")
-    mk, mi = F.lit(marker[sort_key]), F.lit(marker["id"])
+    mk, mi = marker[sort_key], F.lit(marker["id"])
+    mk = ntz(mk) if isinstance(mk, datetime) else F.lit(mk)
     if marker[sort_key] is None:
         after = k.isNotNull() | (k.isNull() & (i > mi))
     else:

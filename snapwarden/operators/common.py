@@ -65,22 +65,18 @@ def floor_seconds_between(start: str | Column, end: str | Column) -> Column:
     return F.floor(micros / F.lit(1000000)).cast("long")
 
 
-# A group with more rows than this is split across tasks by :func:`group_sequence`.
-HOT_GROUP_ROWS = 5_000_000
-
-
 def group_sequence(df: DataFrame, group_cols: list[str], order: list[Column],
                    running: dict[str, Column] | None = None,
-                   hot_group_rows: int | None = None,
+                   split: bool = False,
                    previous: dict[str, str] | None = None) -> DataFrame:
     """``df`` plus ``seq`` (1-based row number within each group in ``order``), for each
     ``running`` entry its running sum within the group up to and including the row, and for
     each ``previous`` entry (new name: column) the column's value on the group's previous
     row (null on the first).
 
-    One aggregate finds the largest group. When no group exceeds ``hot_group_rows``
-    (default :data:`HOT_GROUP_ROWS`) this is
-    a window partitioned by the group. Otherwise rows are range-partitioned on group and
+    For groups that stay small by nature, such as one volume's backups, this is a window
+    partitioned by the group. With ``split``, for groups that may hold a large share of all
+    rows (a project, or the rows without an instance), rows are range-partitioned on group and
     order, so a hot group spans several tasks; rows are numbered within each (partition,
     group), and each partition's offset within a group comes from a table of the
     per-partition totals of groups that span partitions. A range boundary cuts at most one
@@ -90,10 +86,7 @@ def group_sequence(df: DataFrame, group_cols: list[str], order: list[Column],
     order within a group; null group values form one group.
     """
     running = running or {}
-    hot_group_rows = HOT_GROUP_ROWS if hot_group_rows is None else hot_group_rows
-    largest = (df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_rows"))
-               .agg(F.max("_rows")).first()[0] or 0)
-    if largest <= hot_group_rows:
+    if not split:
         w = Window.partitionBy(*group_cols).orderBy(*order)
         out = df.withColumn("seq", F.row_number().over(w).cast("int"))
         frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

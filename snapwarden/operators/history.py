@@ -2,8 +2,8 @@
 restore points, gaps between backups, and the catalog's own consistency.
 
 Per-volume orderings (chain numbers, steps, gaps, runs) go through
-:func:`~snapwarden.operators.common.group_sequence`, which splits a group holding a large
-share of the catalog across tasks. Per-volume results that need only the extreme row use
+:func:`~snapwarden.operators.common.group_sequence` as windows, since a volume has only so
+many backups. Per-volume results that need only the extreme row use
 ``max_by`` aggregates, which combine map-side.
 """
 

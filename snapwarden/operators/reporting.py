@@ -162,7 +162,7 @@ def report_lines(tasks: DataFrame, projects: DataFrame, servers: DataFrame,
     success = F.col("section") == "success"
     mode = F.when(success, F.when(F.col("incremental") == F.lit(True), "Incremental")
                   .otherwise("Full"))
-    lines = (group_sequence(lines, ["project_id", "section"], [F.col("id")])
+    lines = (group_sequence(lines, ["project_id", "section"], [F.col("id")], split=True)
              .withColumnRenamed("seq", "line_no")
              .withColumn("mode", mode)
              .withColumn("backup_id", F.when(success, F.col("backup_id")))

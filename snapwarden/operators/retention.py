@@ -79,7 +79,8 @@ def expired_backups(backups: DataFrame, servers: DataFrame, policy: Policy) -> D
 def deletion_order(expired: DataFrame) -> DataFrame:
     """Adds ``delete_rank``: 1 for the newest expired backup of each instance (null is one
     group), by ``created_at`` descending, ties by ``id`` ascending."""
-    ranked = group_sequence(expired, ["instance_id"], [F.col("created_at").desc(), F.col("id")])
+    ranked = group_sequence(expired, ["instance_id"], [F.col("created_at").desc(), F.col("id")],
+                            split=True)
     return ranked.withColumnRenamed("seq", "delete_rank")
 
 
@@ -172,7 +173,7 @@ def retention_forecast(spark: SparkSession, backups: DataFrame, servers: DataFra
                      .select("instance_id",
                              F.transform(days_array, lambda d: subtract_duration(d, parts))
                              .alias("_cutoffs"), F.lit(True).alias("_has_override")))
-        joined = left_join_nonnull(backups.select("instance_id", "created_at"), overrides,
+        joined = left_join_nonnull(backups.select("id", "instance_id", "created_at"), overrides,
                                    "instance_id")
     else:
         joined = backups.select("instance_id", "created_at",

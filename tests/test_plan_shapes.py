@@ -4,6 +4,7 @@ and grouped orderings stay correct when hot groups are split across tasks."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from snapwarden import jobs
 from snapwarden.operators import common
@@ -38,14 +39,12 @@ def test_interval_bound_and_columns_reach_the_catalog_scan(spark):
                for s in scans)
 
 
-@pytest.mark.parametrize("name", ["deletion_order", "protect_chains", "restore_chains",
-                                  "rpo_gaps", "chain_depth_audit", "report_line_fields"])
-def test_split_hot_groups_give_the_same_rows(spark, monkeypatch, name):
-    monkeypatch.setattr(common, "HOT_GROUP_ROWS", 20)
-    folder = data_root() / "odd"
-    job, drop = (("render_reports", ("html",)) if name == "report_line_fields" else (name, ()))
-    df = getattr(jobs, job)(spark, str(folder))
-    assert_same(df, duck_for(folder), query_sql(name), drop)
+def test_split_groups_are_numbered_like_whole_ones(spark):
+    rows = spark.range(500).selectExpr("if(id % 5 = 0, null, id % 3) as g", "id", "id % 7 as v")
+    both = [sorted((common.group_sequence(rows, ["g"], [F.col("id")], {"total": F.col("v")}, split,
+                                          {"before": "v"}).select("id", "seq", "total", "before")
+                    ).collect()) for split in (False, True)]
+    assert both[0] == both[1]
 
 
 @pytest.mark.parametrize("name", ["plan_backups", "plan_retention_protected", "restore_chains",
