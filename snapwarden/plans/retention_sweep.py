@@ -64,7 +64,7 @@ def commit_retention(backups: DataFrame, sweep: DataFrame, out_dir: str) -> dict
     decisions = write_snapshot(sweep, f"{out_dir}/decisions")
     written = sweep.sparkSession.read.parquet(decisions)
     requests = (retention_delete_requests(written)
-                .repartition("instance_id").sortWithinPartitions("instance_id", "delete_rank"))
+                .repartitionByRange("instance_id", "delete_rank").sortWithinPartitions("instance_id", "delete_rank"))
     requests_path = write_snapshot(requests, f"{out_dir}/delete_requests")
     dropped = written.where(F.col("action") == "drop_row").select("id")
     catalog_path = write_snapshot(delete_rows(backups, dropped), f"{out_dir}/backups")

@@ -123,6 +123,19 @@ def update_rows(table_rows: DataFrame, changes: DataFrame, columns: list[str],
     return out.select(*table_rows.columns)
 
 
+def commit_rows(table_rows: DataFrame, table: str, path: str, new_rows: DataFrame | None = None,
+                changes: DataFrame | None = None) -> str:
+    """Write the next snapshot of a table to ``path``: its rows, those in ``changes`` (``id``
+    and the columns to overwrite) changed, followed by the accepted ``new_rows`` of
+    :func:`append_rows`."""
+    rows = conform_to(table_rows, table)
+    if changes is not None:
+        rows = update_rows(rows, changes, [c for c in changes.columns if c != "id"])
+    if new_rows is not None:
+        rows = rows.unionByName(conform_to(new_rows, table))
+    return write_snapshot(rows, path)
+
+
 def delete_rows(table_rows: DataFrame, keys: DataFrame, key: str = "id") -> DataFrame:
     """Every row whose ``key`` is not among ``keys``; keys matching nothing change nothing."""
     return table_rows.join(keys.select(key).distinct(), key, "left_anti")
