@@ -645,3 +645,18 @@ def backup_storage_by_project(spark, data_dir) -> DataFrame:
 def volume_backup_coverage(spark, data_dir, policy=STANDARD_POLICY) -> DataFrame:
     """Per volume, the share of days since its first completed backup that had one."""
     return capacity.volume_backup_coverage(_t(spark, data_dir).backups, policy.as_of)
+
+
+def retention_savings(spark, data_dir, policy=STANDARD_POLICY) -> DataFrame:
+    """Gigabytes the next retention sweep frees per project, and those it has to keep."""
+    t = _t(spark, data_dir)
+    sweep = retention_sweep.plan_retention(t.backups, t.servers, t.projects, t.remote_backups,
+                                           policy.replace(protect_chains=True))
+    return capacity.retention_savings(sweep, t.projects, t.remote_backups)
+
+
+def quota_exhaustion_forecast(spark, data_dir, policy=STANDARD_POLICY) -> DataFrame:
+    """Days until each project's backups reach its quota."""
+    t = _t(spark, data_dir)
+    return capacity.quota_exhaustion(quota_usage(spark, data_dir), t.remote_backups, t.volumes,
+                                     policy.as_of)

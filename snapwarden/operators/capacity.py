@@ -11,6 +11,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapwarden.functions.times import ntz
 from snapwarden.operators.common import left_join_nonnull, with_membership
 
 
@@ -47,3 +48,41 @@ def volume_backup_coverage(backups: DataFrame, as_of: datetime) -> DataFrame:
     return per_volume.select(
         "volume_id", "first_day", span.alias("span_days"), "covered_days",
         (F.col("covered_days") / span).cast("double").alias("coverage"))
+
+
+def retention_savings(sweep: DataFrame, projects: DataFrame, remote_backups: DataFrame
+                      ) -> DataFrame:
+    """Per project, the backups and gigabytes that a protected retention sweep frees, and
+    those it would free if no later backup still depended on them.
+
+    A backup on several rows of the sweep counts once, as held if any of them is held.
+    """
+    sizes = remote_backups.groupBy("backup_id").agg(F.max("size_gb").alias("size_gb"))
+    deletable = (sweep.where(F.col("unprotected_action") == "delete")
+                 .groupBy("project_id", "backup_id").agg(F.max("held").alias("held"))
+                 .join(sizes, "backup_id"))
+    held, size = F.col("held"), F.col("size_gb").cast("long")
+    sums = deletable.groupBy("project_id").agg(
+        F.count_if(~held).alias("freed_count"), F.sum(F.when(~held, size)).alias("freed_gb"),
+        F.count_if(held).alias("held_count"), F.sum(F.when(held, size)).alias("held_gb"))
+    return projects.select("project_id").join(sums, "project_id", "left").fillna(0)
+
+
+def quota_exhaustion(usage: DataFrame, remote_backups: DataFrame, volumes: DataFrame,
+                     as_of: datetime, days: int = 14) -> DataFrame:
+    """Per project, the days until its backup gigabytes reach the quota limit if backups go on
+    growing as in the last ``days`` days. Null where nothing grows or no limit applies."""
+    recent = (remote_backups.where((F.col("created_at") >= ntz(as_of - timedelta(days=days)))
+                                   & (F.col("created_at") < ntz(as_of)))
+              .groupBy("backup_id").agg(F.max("volume_id").alias("volume_id"),
+                                        F.max("size_gb").cast("long").alias("size_gb")))
+    growth = (recent.join(volumes.select("volume_id", F.col("project_id")), "volume_id")
+              .groupBy("project_id").agg((F.sum("size_gb") / days).alias("gb_per_day")))
+    limit, used, rate = F.col("quota_limit"), F.col("used_gb"), F.col("gb_per_day")
+    left = (F.when(limit.isNull() | used.isNull() | (limit < 0), F.lit(None).cast("double"))
+            .when(used >= limit, 0.0)
+            .when(rate > 0, (limit - used) / rate))
+    return (usage.select("project_id", limit.cast("long").alias("quota_limit"),
+                         (F.col("in_use") + F.col("reserved")).cast("long").alias("used_gb"))
+            .join(growth, "project_id", "left").fillna(0.0, ["gb_per_day"])
+            .withColumn("days_left", left))

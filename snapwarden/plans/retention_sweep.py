@@ -22,7 +22,8 @@ SWEEP_COLUMNS = ("id", "backup_id", "instance_id", "project_id", "volume_id",
 def plan_retention(backups: DataFrame, servers: DataFrame, projects: DataFrame,
                    remote_backups: DataFrame, policy: Policy) -> DataFrame:
     """Every expired catalog row with its cutoff, ``delete_rank`` and ``action``; with
-    chain protection also ``held`` (and action ``hold`` for held rows).
+    chain protection also ``held`` (and action ``hold`` for held rows) and
+    ``unprotected_action``, what would happen without it.
 
     With protection, held flags are worked out on the completed rows (per volume) before
     the rows are ranked per instance, so no join back on ``id`` is needed.
@@ -39,7 +40,7 @@ def plan_retention(backups: DataFrame, servers: DataFrame, projects: DataFrame,
                                 remote_backups)
     if not policy.protect_chains:
         return decided
-    return decided.withColumn(
+    return decided.withColumn("unprotected_action", F.col("action")).withColumn(
         "action", F.when(F.col("held"), F.lit("hold")).otherwise(F.col("action")))
 
 
