@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from snapwarden.functions.text import short_backup_id
 from snapwarden.functions.times import ntz
 from snapwarden.operators import (access, capacity, history, inventory, lifecycle, reporting,
-                                  retention, task_events)
+                                  restores, retention, task_events)
 from snapwarden.operators.common import with_membership
-from snapwarden.plans import backup_cycle, outbox, reports, retention_sweep
+from snapwarden.plans import (backup_cycle, load_forecast, outbox, reports, retention_sweep,
+                              whole_cycle)
 from snapwarden.policy import PLANNED, WIP, Policy
 from snapwarden.sources import snapshots
 from snapwarden.sources.tables import Tables
@@ -233,6 +234,21 @@ def plan_backups_one_per_volume(spark, data_dir, policy=STANDARD_POLICY) -> Data
     return plan_backups(spark, data_dir, policy.replace(one_per_volume=True))
 
 
+def forecast_backup_load(spark, data_dir, policy=STANDARD_POLICY) -> DataFrame:
+    """Full and incremental backups that each of the next days' cycles will start."""
+    t = _t(spark, data_dir)
+    return load_forecast.forecast_backup_load(spark, t.servers, t.projects, t.volumes, t.backups,
+                                              policy, FORECAST_START, FORECAST_DAYS)
+
+
+def run_backup_cycle(spark, data_dir, policy=REPORT_POLICY) -> DataFrame:
+    """One whole cycle, written to a new folder below the checkpoint folder: what became of
+    each task."""
+    t = _t(spark, data_dir)
+    written = whole_cycle.run_backup_cycle(t, policy, runs.new_run(spark, "cycle").root)
+    return whole_cycle.task_fates(t.raw("tasks"), written)
+
+
 # --- task lifecycle -------------------------------------------------------------------
 
 def backup_names(spark, data_dir, policy=STANDARD_POLICY) -> DataFrame:
@@ -430,6 +446,14 @@ def retention_forecast(spark, data_dir, policy=STANDARD_POLICY) -> DataFrame:
                                         FORECAST_DAYS)
 
 
+def stuck_deletions(spark, data_dir, policy=STANDARD_POLICY) -> DataFrame:
+    """Expired backups still listed although their deletion was requested, and why."""
+    t = _t(spark, data_dir)
+    decided = retention.retention_actions(
+        retention.expired_backups(t.backups, t.servers, policy), t.projects, t.remote_backups)
+    return retention.stuck_deletions(decided, t.remote_backups, t.api_log)
+
+
 # --- reports --------------------------------------------------------------------------
 
 def report_due(spark, data_dir, policy=STANDARD_POLICY) -> DataFrame:
@@ -558,6 +582,8 @@ def deletion_guard(spark, data_dir) -> DataFrame:
 
 # Timeout from a task's first event to its outcome, and the streams' watermark delay.
 TASK_TIMEOUT_SECONDS = 300
+# Timeouts to choose from, in seconds: 5 minutes to an hour.
+CANDIDATE_TIMEOUTS = (300, 600, 900, 1200, 1800, 2700, 3600)
 
 
 def _stream_path(data_dir, table) -> str:
@@ -605,6 +631,12 @@ def report_windows_stream(spark, data_dir, policy=STANDARD_POLICY) -> DataFrame:
         runs.outcomes(spark, run, policy.as_of, TASK_TIMEOUT_SECONDS))
 
 
+def compare_timeouts(spark, data_dir, policy=STANDARD_POLICY) -> DataFrame:
+    """What each candidate cycle timeout would have done to the tasks of the feed."""
+    return task_events.compare_timeouts(_feed_events(spark, data_dir), policy.as_of,
+                                        CANDIDATE_TIMEOUTS)
+
+
 def stuck_wip_age(spark, data_dir, policy=STANDARD_POLICY) -> DataFrame:
     """WIP tasks with the age of their last status event from the feed."""
     return task_events.stuck_wip_age(_t(spark, data_dir).tasks, _feed_events(spark, data_dir),
@@ -660,3 +692,17 @@ def quota_exhaustion_forecast(spark, data_dir, policy=STANDARD_POLICY) -> DataFr
     t = _t(spark, data_dir)
     return capacity.quota_exhaustion(quota_usage(spark, data_dir), t.remote_backups, t.volumes,
                                      policy.as_of)
+
+
+def restore_readiness(spark, data_dir, policy=STANDARD_POLICY) -> DataFrame:
+    """Per opted-in server, whether all its volumes can be restored. Writes the backups to
+    restore to a new folder below the checkpoint folder, and answers from the same steps."""
+    t = _t(spark, data_dir)
+    out_dir = runs.new_run(spark, "restores").root
+    steps = spark.read.parquet(snapshots.write_snapshot(
+        restores.restore_steps(t.backups, t.remote_backups), f"{out_dir}/steps"))
+    attached = restores.attached_volumes(t.servers, policy.opt_in_key)
+    in_order = ["instance_id", "volume_id", "step"]
+    snapshots.write_snapshot(restores.restore_list(attached, steps).orderBy(*in_order),
+                             f"{out_dir}/restore_list")
+    return restores.restore_readiness(attached, steps)

@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 from snapwarden.functions.durations import (PART_NAMES, duration_cutoff, duration_parts,
                                             subtract_duration)
 from snapwarden.functions.times import ntz
-from snapwarden.operators.common import group_sequence, left_join_nonnull, with_membership
+from snapwarden.operators.common import (floor_seconds_between, group_sequence, latest_by,
+                                         left_join_nonnull, with_membership)
 from snapwarden.operators.history import completed_chains
 from snapwarden.policy import Policy
 
 # Remote statuses in which a backup may be deleted besides those contained in the word
 # ``available``.
 DELETABLE_ERROR_STATUSES = ("error", "error_restoring")
+# Remote error text meaning that later incrementals still need the backup.
+HAS_DEPENDENTS = "Incremental backups exist for this backup"
 
 
 def parse_retention_policies(servers: DataFrame, retention_key: str = "retention") -> DataFrame:
@@ -153,6 +156,30 @@ def soft_retention_actions(expired: DataFrame, remote_backups: DataFrame) -> Dat
     return joined.withColumn("action", action).drop("_listed")
 
 
+def stuck_deletions(decided: DataFrame, remote_backups: DataFrame, api_log: DataFrame
+                    ) -> DataFrame:
+    """Expired backups to ``delete`` (see :func:`retention_actions`) whose deletion was
+    requested before, though they are still listed.
+
+    ``cause`` tells from the latest delete call why: ``accepted`` without effect so far,
+    refused because of ``dependents``, or another ``error``. Repeated log rows count once.
+    """
+    calls = (api_log.where((F.col("kind") == "delete") & F.col("backup_id").isNotNull())
+             .dropDuplicates().groupBy("backup_id")
+             .agg(F.count(F.lit(1)).alias("delete_calls"), F.count("error").alias("refused_calls"),
+                  latest_by(["error"], ["called_at", "call_id"]).alias("_last")))
+    sizes = (remote_backups.where(F.col("backup_id").isNotNull())
+             .groupBy("backup_id").agg(F.max("size_gb").alias("size_gb")))
+    error = F.col("_last.error")
+    cause = (F.when(error.isNull(), "accepted")
+             .when(error.contains(HAS_DEPENDENTS), "dependents").otherwise("error"))
+    return (decided.where(F.col("action") == "delete").join(calls, "backup_id")
+            .join(sizes, "backup_id", "left")
+            .select("id", "backup_id", "project_id",
+                    floor_seconds_between("created_at", "cutoff").alias("overdue_seconds"),
+                    "size_gb", "delete_calls", "refused_calls", cause.alias("cause")))
+
+
 def retention_forecast(spark: SparkSession, backups: DataFrame, servers: DataFrame,
                        policy: Policy, start: date, days: int = 14) -> DataFrame:
     """How many catalog backups newly expire on each of ``days`` days from ``start``, each

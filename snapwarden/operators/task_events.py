@@ -28,7 +28,8 @@ def normalized_status(col: str | Column = "status") -> Column:
 
 def dedupe_events(events: DataFrame) -> DataFrame:
     """One row per ``event_id``: the earliest delivery (by ``ingested_at``, then ``ts``,
-    then the other columns, so that order of arrival never matters), status normalised. An aggregate, so redeliveries combine map-side."""
+    then the other columns, so that order of arrival never matters), status normalised. An
+    aggregate, so redeliveries combine map-side."""
     cols = ["task_id", "backup_id", "project_id", "status", "ts", "ingested_at"]
     first = (events.groupBy("event_id")
              .agg(F.min_by(F.struct(*cols), F.struct("ingested_at", "ts", *cols)).alias("e")))
@@ -112,6 +113,31 @@ def duration_quantiles(outcomes: DataFrame, accuracy: int = 10000) -> DataFrame:
                     F.col("_q")[1].cast("double").alias("p95_seconds")))
 
 
+def compare_timeouts(events: DataFrame, as_of: datetime, timeouts: tuple[int, ...]) -> DataFrame:
+    """How each candidate timeout (seconds) would have treated the tasks of the feed.
+
+    A task runs from its first event to its first decisive one. ``finished`` tasks end within
+    the timeout and ``cut_short`` ones later; of those without an end, ``stuck`` ones have
+    exceeded the timeout by ``as_of`` and the rest are ``running``. All candidates are counted
+    in one aggregate over the tasks.
+    """
+    decisive = ~F.col("status").isin(*PENDING_STATUSES)
+    per_task = events.groupBy("task_id").agg(
+        F.min("ts").alias("start"), F.min(F.when(decisive, F.col("ts"))).alias("end"))
+    end, open_ended = F.col("end"), F.col("end").isNull()
+
+    def counts(seconds: int) -> Column:
+        limit = F.timestamp_add("SECOND", F.lit(seconds), F.col("start"))
+        return F.struct(F.lit(seconds).cast("long").alias("timeout_seconds"),
+                        F.count_if(end <= limit).alias("finished"),
+                        F.count_if(end > limit).alias("cut_short"),
+                        F.count_if(open_ended & (limit <= ntz(as_of))).alias("stuck"),
+                        F.count_if(open_ended & (limit > ntz(as_of))).alias("running"))
+
+    return per_task.agg(F.array(*[counts(t) for t in timeouts]).alias("_rows")).select(
+        F.inline("_rows"))
+
+
 def stuck_wip_age(tasks: DataFrame, events: DataFrame, as_of: datetime) -> DataFrame:
     """WIP tasks with their last status event from the feed (by ``ts``, then ``event_id``)
     and its age at ``as_of`` in whole seconds, rounded down; null when the feed has none.
