@@ -165,9 +165,9 @@ def _groups(parts: Parts, words: int, percent: int) -> DataFrame:
             .withColumn("root", F.when(F.col("n_shingles") > 0, F.col("root")))
             .withColumn("root", F.coalesce("root", -1 - F.col("row"))))
     best = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
-    firsts = (rows.where("root >= 0").groupBy("root")
-              .agg(F.min(best).alias("best"))
-              .select("root", F.col("best.doc_id").alias("least"), F.col("best.row").alias("kept")))
+    # Saved, so that the join below shuffles both sides anew and Spark can split a large group.
+    firsts = save(rows.where("root >= 0").groupBy("root").agg(F.min(best).alias("best")).select(
+        "root", F.col("best.doc_id").alias("least"), F.col("best.row").alias("kept")), "firsts")
     return rows.join(firsts, "root", "left").select(
         "part", "row", "doc_id", "n_shingles",
         F.when(F.col("root") < 0, F.col("doc_id")).otherwise(F.col("least"))
