@@ -328,12 +328,11 @@ def action_outbox(spark, data_dir, policy=STANDARD_POLICY,
     """Create and delete requests of one cycle for the storage side."""
     t = _t(spark, data_dir)
     dispatched = lifecycle.dispatch_tasks(t.tasks, t.projects, policy)
-    reconciled = lifecycle.reconcile_tasks(t.tasks, t.projects, t.remote_backups, t.api_log)
-    timed_out = lifecycle.cancel_timed_out_tasks(t.tasks, t.projects, t.remote_backups,
-                                                 t.api_log, policy, cycle_start)
+    deletes = lifecycle.deletes_of_running_backups(t.tasks, t.projects, t.remote_backups,
+                                                   t.api_log, policy, cycle_start)
     sweep = retention_sweep.plan_retention(t.backups, t.servers, t.projects, t.remote_backups,
                                            policy)
-    return outbox.action_outbox(dispatched, reconciled, timed_out,
+    return outbox.action_outbox(dispatched, deletes,
                                 retention_sweep.retention_delete_requests(sweep))
 
 

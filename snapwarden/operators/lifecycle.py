@@ -119,6 +119,23 @@ def _with_remote_facts(wip: DataFrame, projects: DataFrame, remote_backups: Data
     return left_join_nonnull(with_status, delete_errors(api_log), "backup_id")
 
 
+def _reconciled() -> Column:
+    """Outcome of a WIP task with its facts by the storage side's listing."""
+    status = F.col("remote_status")
+    return (F.when(F.col("backup_id").isNull(), "prefailed")
+            .when(~F.col("_known") | F.col("_listed").isNull(), "dropped")
+            .when(status == "error", "failed")
+            .when(status == "creating", "waiting")
+            .otherwise("completed"))
+
+
+def _cancelled() -> Column:
+    """Outcome of a WIP task with its facts once the cycle has timed out."""
+    return (F.when(~F.col("_known") | F.col("_listed").isNull(), "dropped")
+            .when(F.col("delete_error").isNotNull(), "cancel_failed")
+            .otherwise("timed_out"))
+
+
 def reconcile_tasks(tasks: DataFrame, projects: DataFrame, remote_backups: DataFrame,
                     api_log: DataFrame) -> DataFrame:
     """WIP tasks settled against the storage listing.
@@ -130,18 +147,12 @@ def reconcile_tasks(tasks: DataFrame, projects: DataFrame, remote_backups: DataF
     """
     wip = _with_remote_facts(tasks.where(F.col("backup_status") == WIP), projects,
                              remote_backups, api_log)
-    status = F.col("remote_status")
-    outcome = (F.when(F.col("backup_id").isNull(), "prefailed")
-               .when(~F.col("_known") | F.col("_listed").isNull(), "dropped")
-               .when(status == "error", "failed")
-               .when(status == "creating", "waiting")
-               .otherwise("completed"))
     o = F.col("outcome")
     reason = (F.when(o == "prefailed", F.format_string(
                   "The backup creation for the volume %s was prefailed.", or_none("volume_id")))
               .when(o == "failed", F.format_string(
                   "The status of backup for the volume %s is error.", or_none("volume_id"))))
-    return (wip.withColumn("outcome", outcome)
+    return (wip.withColumn("outcome", _reconciled())
             .select("id", "outcome",
                     F.when(o.isin("prefailed", "failed"), _int(FAILED))
                     .when(o == "waiting", _int(WIP))
@@ -172,16 +183,13 @@ def cancel_timed_out_tasks(tasks: DataFrame, projects: DataFrame, remote_backups
     if not cycle_timed_out(policy, cycle_start):
         wip = wip.where(F.lit(False))
     wip = _with_remote_facts(wip, projects, remote_backups, api_log)
-    outcome = (F.when(~F.col("_known") | F.col("_listed").isNull(), "dropped")
-               .when(F.col("delete_error").isNotNull(), "cancel_failed")
-               .otherwise("timed_out"))
     o = F.col("outcome")
     reason = (F.when(o == "cancel_failed", F.format_string(
                   "Backup %s deletion failed. Need delete manually: %s", or_none("backup_id"),
                   first_chars("delete_error", ERROR_DETAIL_CHARS)))
               .when(o == "timed_out", F.format_string(
                   "Cancel backup %s because of timeout.", or_none("backup_id"))))
-    return (wip.withColumn("outcome", outcome)
+    return (wip.withColumn("outcome", _cancelled())
             .select("id", "outcome",
                     F.when(o != "dropped", _int(FAILED)).alias("backup_status"),
                     reason.alias("reason"), (o == "timed_out").alias("delete_request"),
@@ -189,6 +197,19 @@ def cancel_timed_out_tasks(tasks: DataFrame, projects: DataFrame, remote_backups
                     "backup_id", "project_id", "volume_id", "instance_id", "incremental"))
 
 
+def deletes_of_running_backups(tasks: DataFrame, projects: DataFrame, remote_backups: DataFrame,
+                               api_log: DataFrame, policy: Policy, cycle_start) -> DataFrame:
+    """WIP tasks whose backup has to be deleted, once for each ``source``: ``reconcile`` for
+    those that :func:`reconcile_tasks` fails, ``timeout`` for those that
+    :func:`cancel_timed_out_tasks` cancels. The facts are joined once for both."""
+    wip = _with_remote_facts(tasks.where(F.col("backup_status") == WIP), projects,
+                             remote_backups, api_log)
+    sources = [F.when(_reconciled() == "failed", "reconcile")]
+    if cycle_timed_out(policy, cycle_start):
+        sources.append(F.when(_cancelled() == "timed_out", "timeout"))
+    return wip.withColumn("source", F.explode(F.array_compact(F.array(*sources))))
+
+
 def record_backups(settled: DataFrame, backups: DataFrame, policy: Policy) -> DataFrame:
     """Catalog rows for settled tasks that carry ``catalog_completed``.
 

@@ -17,7 +17,7 @@ from snapwarden.functions.durations import (PART_NAMES, duration_cutoff, duratio
 from snapwarden.functions.times import ntz
 from snapwarden.operators.common import (floor_seconds_between, group_sequence, latest_by,
                                          left_join_nonnull, with_membership)
-from snapwarden.operators.history import completed_chains
+from snapwarden.operators.history import is_full
 from snapwarden.policy import Policy
 
 # Remote statuses in which a backup may be deleted besides those contained in the word
@@ -95,30 +95,29 @@ def protect_chains(backups: DataFrame, servers: DataFrame, policy: Policy) -> Da
 
 def held_backups(dated: DataFrame) -> DataFrame:
     """:func:`protect_chains` over catalog rows that already carry their ``cutoff``."""
-    return flag_held(dated).select("id", "volume_id", "chain", "held")
+    flagged = flag_held(dated.where(F.col("backup_completed") == 1))
+    return (flagged.where(F.col("created_at") < F.col("cutoff"))
+            .select("id", "volume_id", "chain", "held"))
 
 
 def flag_held(dated: DataFrame) -> DataFrame:
-    """The expired completed rows of ``dated`` (catalog rows with their ``cutoff``), with
-    their ``chain`` and ``held``.
+    """``dated`` (catalog rows with their ``cutoff``) plus ``chain`` and ``held``.
 
-    The chain number is a running count of fulls. "A later row survives" compares each
-    expired row with the latest surviving row of its (volume, chain), an aggregate that
-    combines map-side, joined back on volume and chain.
+    ``chain`` is the running count of the volume's completed fulls. An expired completed row
+    is held while the latest surviving completed row of its chain comes after it. Both are
+    windows over one shuffle by volume. Failed rows never hold a chain and are never held.
     """
-    chained = completed_chains(dated.where(F.col("backup_completed") == 1))
-    chained = chained.withColumn("_expired", F.coalesce(F.col("created_at") < F.col("cutoff"),
-                                                        F.lit(False)))
-    alive = (chained.where(~F.col("_expired"))
-             .groupBy("volume_id", "chain")
-             .agg(F.max(F.struct("created_at", "id")).alias("_latest_alive"))
-             .select(F.col("volume_id").alias("_v"), F.col("chain").alias("_c"),
-                     "_latest_alive"))
-    expired = chained.where("_expired")
-    cond = F.col("volume_id").eqNullSafe(F.col("_v")) & (F.col("chain") == F.col("_c"))
-    held = F.coalesce(F.col("_latest_alive") > F.struct("created_at", "id"), F.lit(False))
-    return (expired.join(alive, cond, "left")
-            .select(*dated.columns, "chain", held.alias("held")))
+    completed = F.coalesce(F.col("backup_completed") == 1, F.lit(False))
+    expired = F.coalesce(F.col("created_at") < F.col("cutoff"), F.lit(False))
+    chained = group_sequence(dated, ["volume_id"], [F.col("created_at"), F.col("id")],
+                             {"chain": (completed & is_full()).cast("int")})
+    at = F.struct("created_at", "id")
+    latest_alive = F.max(F.when(completed & ~expired, at)).over(
+        Window.partitionBy("volume_id", "chain"))
+    return (chained.withColumn("_latest_alive", latest_alive)
+            .select(*dated.columns, F.col("chain").cast("int").alias("chain"),
+                    (completed & expired & F.coalesce(F.col("_latest_alive") > at, F.lit(False)))
+                    .alias("held")))
 
 
 def retention_actions(expired: DataFrame, projects: DataFrame,

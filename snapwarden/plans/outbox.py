@@ -22,25 +22,25 @@ def create_requests(dispatched: DataFrame) -> DataFrame:
 
 
 def task_delete_requests(settled: DataFrame, source: str) -> DataFrame:
-    """Delete requests (``force`` false) for settled tasks marked ``delete_request``."""
-    return settled.where(F.col("delete_request")).select(
-        F.lit("delete").alias("action"), F.lit(source).alias("source"),
+    """Delete requests for settled tasks marked ``delete_request``."""
+    return delete_requests(settled.where("delete_request").withColumn("source", F.lit(source)))
+
+
+def delete_requests(tasks: DataFrame) -> DataFrame:
+    """Delete requests (``force`` false) for the backups of ``tasks``, which name their
+    ``source``."""
+    return tasks.select(
+        F.lit("delete").alias("action"), "source",
         F.col("id").alias("task_id"), "backup_id", "volume_id", "project_id",
         F.lit(None).cast("string").alias("name"),
         F.lit(None).cast("boolean").alias("incremental"), F.lit(False).alias("force"))
 
 
-def action_outbox(dispatched: DataFrame, reconciled: DataFrame, timed_out: DataFrame,
+def action_outbox(dispatched: DataFrame, running_deletes: DataFrame,
                   retention_deletes: DataFrame) -> DataFrame:
     """All requests of one cycle in a single table."""
-    parts = [create_requests(dispatched),
-             task_delete_requests(reconciled, "reconcile"),
-             task_delete_requests(timed_out, "timeout"),
-             retention_deletes.select(*OUTBOX_COLUMNS)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return (create_requests(dispatched).unionByName(delete_requests(running_deletes))
+            .unionByName(retention_deletes.select(*OUTBOX_COLUMNS)))
 
 
 def write_outbox(outbox: DataFrame, path: str) -> str:

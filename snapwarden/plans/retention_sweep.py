@@ -25,17 +25,15 @@ def plan_retention(backups: DataFrame, servers: DataFrame, projects: DataFrame,
     chain protection also ``held`` (and action ``hold`` for held rows) and
     ``unprotected_action``, what would happen without it.
 
-    With protection, held flags are worked out on the completed rows (per volume) before
-    the rows are ranked per instance, so no join back on ``id`` is needed.
+    With protection, held flags are worked out per volume before the rows are ranked per
+    instance, in one pass over the catalog.
     """
     dated = attach_retention(backups, servers, policy)
-    expired = dated.where(F.col("created_at") < F.col("cutoff"))
     columns = list(SWEEP_COLUMNS)
     if policy.protect_chains:
-        completed = F.coalesce(F.col("backup_completed") == 1, F.lit(False))
-        expired = (flag_held(dated).drop("chain")
-                   .unionByName(expired.where(~completed).withColumn("held", F.lit(False))))
+        dated = flag_held(dated)
         columns.append("held")
+    expired = dated.where(F.col("created_at") < F.col("cutoff"))
     decided = retention_actions(deletion_order(expired).select(*columns), projects,
                                 remote_backups)
     if not policy.protect_chains:
