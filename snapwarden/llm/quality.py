@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from snapwarden.llm.learning import (SAMPLE_ROWS, collect_terms, distinct_terms, held_out,
                                      logistic, sample_of, sums)
 from snapwarden.llm.parts import with_columns_replaced
-from snapwarden.llm.words import mix, text_bytes, word_shapes
+from snapwarden.llm.words import ALL_BYTES, hash_words, mix, text_bytes, word_shapes
 from snapwarden.session import ship_package
 
 TERMS = 1 << 16
@@ -48,7 +48,7 @@ def metadata_view(batch: pa.RecordBatch) -> View:
     size = np.diff(at)
     lines = np.diff(np.concatenate([[0], np.cumsum(data == 10)])[at]) + 1
     steps = [np.log2(size + 1), np.log2(lines) * 2, np.log2(size / lines + 1) * 2]
-    named = [np.array([hash_text(f"{c}={v}") for v in batch.column(c).to_pylist()], np.uint64)
+    named = [hash_texts([f"{c}={v}" for v in batch.column(c).to_pylist()])
              for c in ("lang", "source")]
     values = np.stack([*named, *[mix(s.astype(np.uint64) + np.uint64(1000 * k + 1))
                                  for k, s in enumerate(steps)]], 1)
@@ -56,8 +56,9 @@ def metadata_view(batch: pa.RecordBatch) -> View:
     return terms, np.arange(len(size) + 1) * values.shape[1]
 
 
-def hash_text(value: str) -> int:
-    return int.from_bytes(value.encode()[:64], "little") * 0x9E3779B97F4A7C15 >> 7 & (1 << 62) - 1
+def hash_texts(values: list[str]) -> np.ndarray:
+    """A hash of each whole text, none of them empty; every byte reaches all bits."""
+    return hash_words(*text_bytes(pa.array(values, pa.string())), ALL_BYTES)[0]
 
 
 def rows_of(view: View, rows: np.ndarray) -> View:

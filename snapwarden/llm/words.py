@@ -23,7 +23,9 @@ _letter = (np.arange(256) >= 128) | ((_lower >= 97) & (_lower < 123))
 
 #: A code for each byte; bytes with code 0 separate words and add nothing to a hash.
 EXACT = np.where(_white, _U64(0), _codes)
-#: The same, with A-Z read as a-z.
+#: No byte separates words: a text is a single one.
+ALL_BYTES = _codes
+#: As ``EXACT``, with A-Z read as a-z.
 LOWER = np.where(_white, _U64(0), _codes[_lower])
 #: Lower-cased runs of letters: every other ASCII character separates words.
 LETTERS = np.where(_letter, _codes[_lower], _U64(0))

@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +52,24 @@ def test_quality_on_held_out_rows(judged, odd_docs):
     assert all(0 <= r.score <= 1 for r in quality.score(odd, model).collect())
 
 
+def test_sources_and_languages_get_terms_of_their_own():
+    names = [f"source{k}" for k in range(20)] + ["s" * 70 + "a", "s" * 70 + "b", None]
+    rows = pa.RecordBatch.from_pydict({"text": ["same"] * 23, "lang": ["en"] * 23, "source": names})
+    terms, at = quality.metadata_view(rows)
+    assert len({tuple(terms[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)}) == 23
+    rows = pa.RecordBatch.from_pydict({"text": ["same"] * 2, "lang": ["en", "de"], "source": ["s"] * 2})
+    terms, at = quality.metadata_view(rows)
+    assert [*terms[:at[1]]] != [*terms[at[1]:]]
+
+
+def test_quality_set_by_the_source_alone(judged):
+    good = (F.col("source").isin("s1", "s4", "s6")).cast("int").alias("quality")
+    model = quality.train(judged.drop("toxic", "quality"), judged.select("doc_id", good))
+    held = quality.score(judged, model).where(quality.held_out())
+    right = F.avg(((F.col("score") >= 0.5).cast("int") == good).cast("int"))
+    assert held.agg(right).first()[0] > 0.95
+
+
 def test_language_model_equals_direct_counting(odd_docs, no_docs):
     texts = {r.doc_id: [*WORDS.findall(re.sub("[A-Z]", lambda m: m[0].lower(), r.text or "")), None]
              for r in odd_docs.collect()}
