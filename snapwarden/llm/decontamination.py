@@ -21,22 +21,38 @@ from pyspark.sql import functions as F
 from snapwarden.llm.words import LETTERS, mix, word_hashes
 from snapwarden.session import ship_package
 
-MASKS = ("11011010111", "1110010110011", "101110100111")
+#: Masks by the least number of words of the items that are looked up with them. Wherever the
+#: changed words lie that ``AGREEMENT`` allows, at least one mask of the item's set misses them all.
+MASKS = {12: ("1110111", "10110100011", "111000001011"), 8: ("11101", "110011"), 5: ("111", "1101")}
 WINDOW = 20
 AGREEMENT = 0.8
-#: Items with fewer words than the longest mask are looked up whole, from so many words on.
-LEAST_WORDS = 5
 #: Items travel to the tasks in blocks of so many, each in a pass of its own.
 BLOCK_ITEMS = 20_000
+#: So many places or words are compared at once.
+_AT_ONCE = 1 << 20
 
 _FOUND = "doc_id long, item_id long, words long, agreeing long"
 
 
-def _seeds(lengths: set[int]) -> list[list[int]]:
-    """Positions that count in each mask; short items get masks of their own length."""
-    longest = max(map(len, MASKS))
-    short = [[*range(n)] for n in sorted(lengths) if LEAST_WORDS <= n < longest]
-    return [[k for k, c in enumerate(m) if c == "1"] for m in MASKS] + short
+def _seeds(sizes: np.ndarray) -> list[tuple[list[int], np.ndarray]]:
+    """Positions that count in each mask, and which items, given by their numbers of words, are
+    looked up with it."""
+    found, most = [], np.inf
+    for least, masks in MASKS.items():
+        meant = (sizes >= least) & (sizes < most)
+        found += [([k for k, c in enumerate(m) if c == "1"], meant) for m in masks if meant.any()]
+        most = least
+    return found
+
+
+def _runs(sizes: np.ndarray) -> Iterator[slice]:
+    """Neighbouring entries whose sizes add up to about ``_AT_ONCE``, or a single larger one."""
+    ends, low = np.cumsum(sizes), 0
+    while low < len(sizes):
+        done = ends[low - 1] if low else 0
+        high = max(low + 1, int(np.searchsorted(ends, done + _AT_ONCE, "right")))
+        yield slice(low, high)
+        low = high
 
 
 def _hashes(words: np.ndarray, seed: list[int]) -> np.ndarray:
@@ -53,50 +69,71 @@ class Items:
     def __init__(self, ids: list[int], texts: list[str | None]):
         self.ids = np.array([-1 if i is None else i for i in ids], np.int64)
         self.words, self.firsts = word_hashes(pa.array(texts, pa.string()), LETTERS)
-        sizes = np.diff(self.firsts)
-        self.seeds, self.index = _seeds(set(sizes.tolist())), []
-        owner = np.repeat(np.arange(len(ids)), sizes)
-        for seed in self.seeds:
+        self.sizes, self.index = np.diff(self.firsts), []
+        self.owner = np.repeat(np.arange(len(ids)), self.sizes)
+        for seed, meant in _seeds(self.sizes):
             keys = _hashes(self.words, seed)
-            at = np.flatnonzero(owner[:len(keys)] == owner[seed[-1]:])
+            owner = self.owner[:len(keys)]
+            at = np.flatnonzero((owner == self.owner[seed[-1]:]) & meant[owner])
             order = at[np.argsort(keys[at], kind="stable")]
             sieve = np.zeros(1 << 22, bool)
             sieve[keys[order] >> np.uint64(42)] = True
-            self.index.append((keys[order], order, sieve))
-        self.owner = owner
+            self.index.append((seed, keys[order], order, sieve))
 
-    def find(self, texts: pa.Array) -> list[tuple[int, int, int, int]]:
+    def find(self, texts: pa.Array) -> np.ndarray:
         """Row of the text, item, words compared and words that agree, for each leak."""
         words, firsts = word_hashes(texts, LETTERS)
-        laid: set[tuple[int, int, int]] = set()
-        for seed, (keys, places, sieve) in zip(self.seeds, self.index, strict=True):
+        overlays = self._overlays(words, firsts)
+        sizes = self.sizes[overlays[1]]
+        found = np.concatenate([np.zeros((0, 4), np.int64), *[
+            self._agreeing(words, firsts, *overlays[:, run]) for run in _runs(sizes)]])
+        row, item, n, agreeing = found.T
+        found = found[np.lexsort([n, agreeing, item, row])]
+        return found[(found[:, :2] != np.roll(found[:, :2], -1, 0)).any(1) |
+                     (np.arange(len(found)) == len(found) - 1)]
+
+    def _overlays(self, words: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+        """Row, item and the text's word that lies over the item's first one, wherever they have
+        a seed in common."""
+        longest = int(self.sizes.max(initial=0))
+        shape = (len(firsts), len(self.ids), len(words) + longest + 1)
+        laid = [np.zeros(0, np.int64)]
+        for seed, keys, places, sieve in self.index:
             own = _hashes(words, seed)
-            at = np.flatnonzero(sieve[own >> np.uint64(42)])
-            low, high = (np.searchsorted(keys, own[at], side) for side in ("left", "right"))
-            many = high - low
-            at, low = np.repeat(at, many), np.repeat(low - np.cumsum(many) + many, many)
-            place = places[low + np.arange(len(low))]
-            row = np.searchsorted(firsts, at, "right") - 1
-            inside = at + seed[-1] < firsts[row + 1]
-            # The text's word that lies over the item's first one tells one overlay from others.
-            item = self.owner[place]
-            shift = at - (place - self.firsts[item])
-            laid.update(zip(row[inside].tolist(), item[inside].tolist(), shift[inside].tolist(),
-                            strict=True))
-        best: dict[tuple[int, int], tuple[int, int]] = {}
-        for row, item, shift in laid:
-            low, high = max(shift, firsts[row]), min(
-                shift + self.firsts[item + 1] - self.firsts[item], firsts[row + 1])
-            from_item = self.firsts[item] - shift
-            same = words[low:high] == self.words[from_item + low:from_item + high]
-            width = min(WINDOW, int(self.firsts[item + 1] - self.firsts[item]))
-            if len(same) < width:
-                continue
-            run = np.concatenate([[0], np.cumsum(same)])
-            if (run[width:] - run[:-width]).max() >= AGREEMENT * width:
-                found = (int(same.sum()), len(same))
-                best[row, item] = max(found, best.get((row, item), found))
-        return [(row, item, n, agreeing) for (row, item), (agreeing, n) in sorted(best.items())]
+            hits = np.flatnonzero(sieve[own >> np.uint64(42)])
+            lows, highs = (np.searchsorted(keys, own[hits], side) for side in ("left", "right"))
+            for run in _runs(highs - lows):
+                many = highs[run] - lows[run]
+                at = np.repeat(hits[run], many)
+                place = places[np.repeat(lows[run] - np.cumsum(many) + many, many) +
+                               np.arange(len(at))]
+                row = np.searchsorted(firsts, at, "right") - 1
+                item = self.owner[place]
+                key = np.ravel_multi_index(
+                    (row, item, at - (place - self.firsts[item]) + longest), shape)
+                laid.append(np.unique(key[at + seed[-1] < firsts[row + 1]]))
+        row, item, shift = np.unravel_index(np.unique(np.concatenate(laid)), shape)
+        return np.stack([row, item, shift - longest])
+
+    def _agreeing(self, words: np.ndarray, firsts: np.ndarray, row: np.ndarray, item: np.ndarray,
+                  shift: np.ndarray) -> np.ndarray:
+        """Those overlays of which a stretch agrees well enough, as :meth:`find` returns them."""
+        low = np.maximum(shift, firsts[row])
+        n = np.minimum(shift + self.sizes[item], firsts[row + 1]) - low
+        width = np.minimum(WINDOW, self.sizes[item])
+        whole = n >= width
+        row, item, shift, low, n, width = (x[whole] for x in (row, item, shift, low, n, width))
+        if not len(n):
+            return np.zeros((0, 4), np.int64)
+        ends = np.cumsum(n)
+        flat = np.arange(ends[-1])
+        at = flat + np.repeat(low - ends + n, n)
+        same = words[at] == self.words[at + np.repeat(self.firsts[item] - shift, n)]
+        run = np.concatenate([[0], np.cumsum(same)])
+        # A stretch cut off at the end agrees in no more words than the last whole one.
+        stretches = run[np.minimum(flat + np.repeat(width, n), np.repeat(ends, n))] - run[:-1]
+        leaks = np.maximum.reduceat(stretches, ends - n) >= AGREEMENT * width
+        return np.stack([row, item, n, run[ends] - run[ends - n]], 1)[leaks]
 
 
 def item_blocks(benchmark: DataFrame, rows: int = BLOCK_ITEMS) -> Iterator[Items]:
@@ -126,7 +163,7 @@ def _finder(items: Items):
         for batch in batches:
             for low in range(0, batch.num_rows, 2000):
                 run = batch.slice(low, 2000)
-                rows = np.array(items.find(run.column("text")), np.int64).reshape(-1, 4)
+                rows = items.find(run.column("text"))
                 yield pa.RecordBatch.from_arrays(
                     [run.column("doc_id").take(pa.array(rows[:, 0])),
                      pa.array(items.ids[rows[:, 1]]), pa.array(rows[:, 2]), pa.array(rows[:, 3])],
@@ -150,7 +187,7 @@ def _filter(items: Items):
             for low in range(0, batch.num_rows, 2000):
                 run = batch.slice(low, 2000)
                 kept = np.ones(run.num_rows, bool)
-                kept[[f[0] for f in items.find(run.column("text"))]] = False
+                kept[items.find(run.column("text"))[:, 0]] = False
                 yield run.filter(pa.array(kept))
 
     return keep

@@ -1,6 +1,10 @@
 """Benchmark leaks, nearest neighbours and shards, each against a plain version."""
 
+import itertools
+import math
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from snapwarden.llm import decontamination, neighbours, slots
@@ -23,6 +27,20 @@ def test_leaks_survive_changed_words(spark):
     assert decontamination.drop_leaks(docs, benchmark.where("false")).count() == docs.count()
 
 
+def test_leaks_are_found_wherever_the_changed_words_lie():
+    words = [f"term{chr(97 + k)}" for k in range(26)]
+    for n in range(5, 27):
+        width = min(n, decontamination.WINDOW)
+        changes = width - math.ceil(decontamination.AGREEMENT * width)
+        held = words[n - width:n]
+        texts = [" ".join("new" if k in changed else w for k, w in enumerate(held))
+                 for changed in itertools.combinations(range(width), changes)]
+        found = decontamination.Items([1], [" ".join(words[:n])]).find(pa.array(texts))
+        assert [f[0] for f in found] == [*range(len(texts))], n
+        more = " ".join("new" if k <= changes else w for k, w in enumerate(held))
+        assert not len(decontamination.Items([1], [" ".join(words[:n])]).find(pa.array([more])))
+
+
 def test_neighbours_near_brute_force(spark):
     random = np.random.default_rng(1)
     vectors = random.normal(size=(3000, 16)).round(3)
