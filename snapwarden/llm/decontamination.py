@@ -5,25 +5,31 @@ a changed word at an ignored position doesn't hide a match. Items and documents
 every word under each mask and joined on the hashes; around each hit the two word sequences are
 laid over each other and compared, which decides.
 
-Words are runs of letters in lower case. A document leaks an item if some stretch of ``WINDOW``
-words in a row, or the whole item if shorter, agrees in at least ``AGREEMENT`` of its words.
+Words are runs of letters and digits in lower case; in scripts written without spaces, such as
+Chinese or Thai, each character is one. A document leaks an item if some stretch of ``WINDOW``
+words in a row, or the whole item if shorter, agrees in at least ``AGREEMENT`` of its words. Of
+items with few words, such as ``12 + 34``, the symbols between the words have to agree as well.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapwarden.llm.words import LETTERS, mix, word_hashes
+from snapwarden.llm.words import LETTERS_AND_DIGITS, mix, word_hashes
 from snapwarden.session import ship_package
 
 #: Masks by the least number of words of the items that are looked up with them. Wherever the
 #: changed words lie that ``AGREEMENT`` allows, at least one mask of the item's set misses them all.
 MASKS = {12: ("1110111", "10110100011", "111000001011"), 8: ("11101", "110011"), 5: ("111", "1101")}
+#: Items with fewer words than any mask is for are looked up by all their words.
+FEW_WORDS = min(MASKS)
 WINDOW = 20
 AGREEMENT = 0.8
 #: Items travel to the tasks in blocks of so many, each in a pass of its own.
@@ -31,13 +37,18 @@ BLOCK_ITEMS = 20_000
 #: So many places or words are compared at once.
 _AT_ONCE = 1 << 20
 
+#: A character of a script without spaces, or else punctuation of such scripts.
+_UNSPACED = (r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])|"
+             r"[\x{3000}-\x{303F}\x{FF00}-\x{FF0F}\x{FF1A}-\x{FF20}]")
+
 _FOUND = "doc_id long, item_id long, words long, agreeing long"
 
 
 def _seeds(sizes: np.ndarray) -> list[tuple[list[int], np.ndarray]]:
     """Positions that count in each mask, and which items, given by their numbers of words, are
     looked up with it."""
-    found, most = [], np.inf
+    found = [([*range(n)], sizes == n) for n in range(1, FEW_WORDS) if (sizes == n).any()]
+    most = np.inf
     for least, masks in MASKS.items():
         meant = (sizes >= least) & (sizes < most)
         found += [([k for k, c in enumerate(m) if c == "1"], meant) for m in masks if meant.any()]
@@ -45,6 +56,22 @@ def _seeds(sizes: np.ndarray) -> list[tuple[list[int], np.ndarray]]:
     return found
 
 
+def _spaced(texts: pa.Array) -> pa.Array:
+    """The texts with spaces around each character that is a word of its own."""
+    return pc.replace_substring_regex(pc.fill_null(texts.cast(pa.large_string()), ""),
+                                      _UNSPACED, r" \1 ")
+
+
+def _whole(text: str) -> re.Pattern:
+    """Finds the text in others in lower case, whatever their white space; symbols before its
+    first word and after its last one don't count."""
+    parts = re.findall(r"\w+|[^\w\s]", re.sub(r"^\W+|\W+$", "", text.lower()))
+    gaps = [r"\s+" if a[-1].isalnum() and b[0].isalnum() else r"\s*"
+            for a, b in zip(parts, parts[1:], strict=False)]
+    return re.compile(r"(?<!\w)" + "".join(
+        re.escape(p) + g for p, g in zip(parts, [*gaps, ""], strict=False)) + r"(?!\w)")
+
+
 def _runs(sizes: np.ndarray) -> Iterator[slice]:
     """Neighbouring entries whose sizes add up to about ``_AT_ONCE``, or a single larger one."""
     ends, low = np.cumsum(sizes), 0
@@ -68,9 +95,12 @@ class Items:
 
     def __init__(self, ids: list[int], texts: list[str | None]):
         self.ids = np.array([-1 if i is None else i for i in ids], np.int64)
-        self.words, self.firsts = word_hashes(pa.array(texts, pa.string()), LETTERS)
+        spaced = _spaced(pa.array(texts, pa.string()))
+        self.words, self.firsts = word_hashes(spaced, LETTERS_AND_DIGITS)
         self.sizes, self.index = np.diff(self.firsts), []
         self.owner = np.repeat(np.arange(len(ids)), self.sizes)
+        self.few = {k: _whole(spaced[k].as_py())
+                    for k in np.flatnonzero((self.sizes > 0) & (self.sizes < FEW_WORDS)).tolist()}
         for seed, meant in _seeds(self.sizes):
             keys = _hashes(self.words, seed)
             owner = self.owner[:len(keys)]
@@ -82,15 +112,22 @@ class Items:
 
     def find(self, texts: pa.Array) -> np.ndarray:
         """Row of the text, item, words compared and words that agree, for each leak."""
-        words, firsts = word_hashes(texts, LETTERS)
+        spaced = _spaced(texts)
+        words, firsts = word_hashes(spaced, LETTERS_AND_DIGITS)
         overlays = self._overlays(words, firsts)
         sizes = self.sizes[overlays[1]]
         found = np.concatenate([np.zeros((0, 4), np.int64), *[
             self._agreeing(words, firsts, *overlays[:, run]) for run in _runs(sizes)]])
         row, item, n, agreeing = found.T
         found = found[np.lexsort([n, agreeing, item, row])]
-        return found[(found[:, :2] != np.roll(found[:, :2], -1, 0)).any(1) |
-                     (np.arange(len(found)) == len(found) - 1)]
+        found = found[(found[:, :2] != np.roll(found[:, :2], -1, 0)).any(1) |
+                      (np.arange(len(found)) == len(found) - 1)]
+        kept, last, text = np.ones(len(found), bool), -1, ""
+        for k in np.flatnonzero(self.sizes[found[:, 1]] < FEW_WORDS):
+            if found[k, 0] != last:
+                last, text = found[k, 0], spaced[int(found[k, 0])].as_py().lower()
+            kept[k] = self.few[int(found[k, 1])].search(text) is not None
+        return found[kept]
 
     def _overlays(self, words: np.ndarray, firsts: np.ndarray) -> np.ndarray:
         """Row, item and the text's word that lies over the item's first one, wherever they have
@@ -138,7 +175,7 @@ class Items:
 
 def item_blocks(benchmark: DataFrame, rows: int = BLOCK_ITEMS) -> Iterator[Items]:
     """The benchmark in blocks of about ``rows`` items, each small enough for every task. Equal
-    texts under several ids are searched once each; null and empty texts match nothing."""
+    texts under several ids are searched once each; texts without any word match nothing."""
     blocks = -(-benchmark.count() // rows)
     for k in range(blocks):
         block = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k)

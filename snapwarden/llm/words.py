@@ -29,6 +29,9 @@ ALL_BYTES = _codes
 LOWER = np.where(_white, _U64(0), _codes[_lower])
 #: Lower-cased runs of letters: every other ASCII character separates words.
 LETTERS = np.where(_letter, _codes[_lower], _U64(0))
+#: The same, with digits as letters.
+LETTERS_AND_DIGITS = LETTERS.copy()
+LETTERS_AND_DIGITS[48:58] = _codes[48:58]
 _SHAPES = np.arange(256, dtype=np.uint8)
 _SHAPES[_letter] = 97
 _SHAPES[65:91] = 65

@@ -41,6 +41,17 @@ def test_leaks_are_found_wherever_the_changed_words_lie():
         assert not len(decontamination.Items([1], [" ".join(words[:n])]).find(pa.array([more])))
 
 
+def test_leaks_of_short_items_digits_and_scripts_without_spaces():
+    # Items and texts are made up for the test.
+    items = ["水的沸点在海平面是多少度？", "ประเทศไทยมีกี่จังหวัด", "富士山の高さは何メートルですか。", "12 + 34 = ?",
+             "17 * 23 + 5 * 81 = 796", "Name three rivers.", "北京", None, "", "?!"]
+    texts = ["他问：水的沸点在高平面是多少度，然后", "ว่าประเทศไทยมีกี่จังหวัดครับ", "では、富士山の高さは何メートルですか？",
+             "so 12+34 is", "It is 17*23 + 5*81 = 796.", "please NAME three\nrivers now", "我在北京住",
+             "from 12 - 34 or 112 + 345", "name three big rivers", "北方的京城", "海平面", None, "?!"]
+    found = decontamination.Items([*range(len(items))], items).find(pa.array(texts))
+    assert [(f[0], f[1]) for f in found] == [(k, k) for k in range(7)]
+
+
 def test_neighbours_near_brute_force(spark):
     random = np.random.default_rng(1)
     vectors = random.normal(size=(3000, 16)).round(3)
