@@ -24,7 +24,7 @@ from snapwarden.plans import (backup_cycle, load_forecast, outbox, reports, rete
 from snapwarden.policy import PLANNED, WIP, Policy
 from snapwarden.sources import snapshots
 from snapwarden.sources.tables import Tables
-from snapwarden.streaming import planning, runs, task_feed
+from snapwarden.streaming import planning, runs
 
 STANDARD_POLICY = Policy(as_of=datetime(2027, 1, 1))
 # The report job's settings: reports twice a day, no sender configured (log only).
@@ -579,7 +579,7 @@ def deletion_guard(spark, data_dir) -> DataFrame:
 
 # --- task status feed -----------------------------------------------------------------
 
-# Timeout from a task's first event to its outcome, and the streams' watermark delay.
+# Timeout from a task's first event to its outcome.
 TASK_TIMEOUT_SECONDS = 300
 # Timeouts to choose from, in seconds: 5 minutes to an hour.
 CANDIDATE_TIMEOUTS = (300, 600, 900, 1200, 1800, 2700, 3600)
@@ -596,38 +596,43 @@ def _feed_events(spark, data_dir) -> DataFrame:
     return task_events.dedupe_events(_t(spark, data_dir).task_events)
 
 
-def _followed(spark, data_dir) -> runs.FeedRun:
-    run = runs.new_run(spark, "follow")
-    runs.run_to_end(runs.start_follow(spark, run, _stream_path(data_dir, "task_events")))
+def _deduplicated(spark, data_dir) -> tuple[runs.FeedRun, DataFrame]:
+    run = runs.new_run(spark, "feed")
+    runs.run_to_end(runs.start_dedupe(spark, run, _stream_path(data_dir, "task_events")))
+    return run, runs.deduplicated_events(spark, run)
+
+
+def _settled(spark, data_dir, as_of) -> runs.FeedRun:
+    """A run whose tasks are settled by the stream, and by a catch-up where events came late."""
+    run, _ = _deduplicated(spark, data_dir)
+    runs.run_to_end(runs.start_settling(spark, run, _stream_path(data_dir, "task_events"),
+                                        timeout_seconds=TASK_TIMEOUT_SECONDS))
+    runs.catch_up(spark, run, as_of, TASK_TIMEOUT_SECONDS)
     return run
 
 
 def dedupe_task_events_stream(spark, data_dir) -> DataFrame:
     """The feed ingested once: one row per event id, earliest delivery, status normalised.
     Runs the streaming dedupe to the end of the feed and returns its output table."""
-    run = runs.new_run(spark, "dedupe")
-    runs.run_to_end(runs.start_dedupe(spark, run, _stream_path(data_dir, "task_events")))
-    return runs.deduplicated_events(spark, run)
+    return _deduplicated(spark, data_dir)[1]
 
 
 def task_status_counts_stream(spark, data_dir) -> DataFrame:
-    """Event and task counts per project and status, from the followed tasks."""
-    run = _followed(spark, data_dir)
-    return task_events.status_counts(task_feed.followed_events(spark, run.tasks))
+    """Event and task counts per project and status, from the stream's events table."""
+    return task_events.status_counts(_deduplicated(spark, data_dir)[1])
 
 
 def track_tasks_stream(spark, data_dir, policy=STANDARD_POLICY) -> DataFrame:
-    """One outcome per task, from the stream that follows the tasks."""
-    run = _followed(spark, data_dir)
-    return runs.outcomes(spark, run, policy.as_of, TASK_TIMEOUT_SECONDS).select(
+    """One outcome per task, from the stream that settles tasks as their deadlines pass."""
+    return runs.outcomes(spark, _settled(spark, data_dir, policy.as_of)).select(
         "task_id", "outcome", "final_status", "backup_id", "settled_at")
 
 
 def report_windows_stream(spark, data_dir, policy=STANDARD_POLICY) -> DataFrame:
-    """Settled tasks per project and UTC day, from the stream that follows the tasks."""
-    run = _followed(spark, data_dir)
-    return task_events.settled_windows(
-        runs.outcomes(spark, run, policy.as_of, TASK_TIMEOUT_SECONDS))
+    """Settled tasks per project and UTC day, from the stream of outcomes."""
+    run = _settled(spark, data_dir, policy.as_of)
+    runs.run_to_end(runs.start_windows(spark, run))
+    return runs.windows(spark, run)
 
 
 def compare_timeouts(spark, data_dir, policy=STANDARD_POLICY) -> DataFrame:

@@ -1,26 +1,23 @@
-"""The task status feed as Structured Streaming queries.
+"""The task status feed as a stream, and the table of its events.
 
-Two streams read the feed, each with its own checkpoint and table:
-
-- ``dedupe`` keeps the earliest delivery of each event;
-- ``follow`` keeps, for each task, all events delivered for it so far.
-
-Both are built-in aggregations whose micro-batches write the rows that changed under their batch
-id. A replayed batch replaces its own folder, and readers take the newest row of each key, so
-neither a restart nor a late, repeated or misdated event can leave a wrong row behind. Outcomes,
-daily windows and status counts follow from the tasks' events by the rules of
-:mod:`snapwarden.operators.task_events`, whenever they are read.
+Each event enters the table once, when it is first delivered. A later delivery that turns out to
+be the earlier one (files can arrive out of order) goes to a table of corrections. Both are written
+under the id of their micro-batch, so a replayed batch replaces its own folder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from snapwarden.operators.task_events import dedupe_events
+from snapwarden.operators.task_events import normalized_status
 from snapwarden.sources.schemas import SCHEMAS
 
 EVENT_COLUMNS = [f.name for f in SCHEMAS["task_events"].fields]
+EVENTS, CORRECTIONS = "events", "corrections"
 
 
 def read_feed(spark: SparkSession, feed: str, max_files_per_trigger: int | None = None
@@ -35,33 +32,37 @@ def read_feed(spark: SparkSession, feed: str, max_files_per_trigger: int | None
 
 
 def earliest_deliveries(feed: DataFrame) -> DataFrame:
-    """Per ``event_id`` its earliest delivery so far, by :func:`dedupe_events`'s rule."""
-    return dedupe_events(feed).select(*EVENT_COLUMNS)
-
-
-def events_by_task(feed: DataFrame) -> DataFrame:
-    """Per ``task_id`` the distinct rows delivered for it so far: a handful for each task."""
-    rest = [c for c in EVENT_COLUMNS if c != "task_id"]
-    return feed.groupBy("task_id").agg(F.collect_set(F.struct(*rest)).alias("events"))
-
-
-def write_batches_by_id(path: str):
-    """``foreachBatch`` writer: each micro-batch goes to ``<path>/batch_id=<n>``, replaced on
-    a replay of the same batch, so a restart never writes a batch twice."""
+    """Per ``event_id`` its earliest delivery so far, status normalised, and the ``table`` it
+    belongs to: the events if this micro-batch has brought the event, the corrections if it has
+    brought an earlier delivery of a known one, else none."""
+    rest = [c for c in EVENT_COLUMNS if c != "event_id"]
+    # Within a micro-batch the current time is one fixed value, in a replay as well.
+    arrived = feed.withColumn("arrived", F.current_timestamp())
+    kept = arrived.groupBy("event_id").agg(
+        F.min_by(F.struct(*rest, "arrived"), F.struct("ingested_at", "ts", *rest)).alias("e"),
+        F.min("arrived").alias("first"), F.max("arrived").alias("last"))
+    is_new, is_better = F.col("first") == F.col("last"), F.col("e.arrived") == F.col("last")
+    table = F.when(is_new, EVENTS).when(is_better, CORRECTIONS)
+    return (kept.select("event_id", *[F.col(f"e.{c}").alias(c) for c in rest], table.alias("table"))
+            .withColumn("status", normalized_status()))
+
+
+def write_events(path: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` writer of the events table and its corrections, both below ``path``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        (batch.where("table is not null").withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("table", "batch_id").parquet(path))
     return write
 
 
-def newest(spark: SparkSession, path: str, key: str) -> DataFrame:
-    """The row that the latest batch wrote for each ``key``."""
-    rows = spark.read.parquet(path)
-    columns = [c for c in rows.columns if c not in (key, "batch_id")]
-    return (rows.groupBy(key).agg(F.max_by(F.struct(*columns), "batch_id").alias("row"))
-            .select(key, "row.*"))
-
-
-def followed_events(spark: SparkSession, path: str) -> DataFrame:
-    """All events in the table of the ``follow`` stream, each once."""
-    rows = newest(spark, path, "task_id").select("task_id", F.inline("events"))
-    return dedupe_events(rows.select(*EVENT_COLUMNS))
+def corrected_events(spark: SparkSession, path: str) -> DataFrame:
+    """Every event once, as its earliest delivery has it."""
+    rest = [c for c in EVENT_COLUMNS if c != "event_id"]
+    schema = T.StructType([*SCHEMAS["task_events"].fields, T.StructField("table", T.StringType()),
+                           T.StructField("batch_id", T.LongType())])
+    rows = spark.read.schema(schema).parquet(path)
+    better = (rows.where(F.col("table") == CORRECTIONS).groupBy("event_id")
+              .agg(F.max_by(F.struct(*rest), "batch_id").alias("e")).select("event_id", "e.*"))
+    return (rows.where(F.col("table") == EVENTS).select(*EVENT_COLUMNS)
+            .join(better, "event_id", "left_anti").unionByName(better))

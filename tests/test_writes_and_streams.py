@@ -167,20 +167,29 @@ def _feed_parts(spark, n_files):
 
 def _run_stages(spark, run, folder):
     runs.run_to_end(runs.start_dedupe(spark, run, folder, max_files_per_trigger=1))
-    runs.run_to_end(runs.start_follow(spark, run, folder, max_files_per_trigger=1))
+    runs.run_to_end(runs.start_settling(spark, run, folder, max_files_per_trigger=1))
+    runs.run_to_end(runs.start_windows(spark, run))
+
+
+def _rows(df):
+    return sorted(df.collect(), key=str)
 
 
 def _check_against_batch_rules(spark, run, events):
+    """The tables as the streams have written them, then what a catch-up makes of them."""
     exact = task_events.dedupe_events(events)
-    columns = task_feed.EVENT_COLUMNS
-    for kept in (runs.deduplicated_events(spark, run),
-                 task_feed.followed_events(spark, run.tasks)):
-        assert sorted(kept.select(columns).collect(), key=str) == sorted(
-            exact.select(columns).collect(), key=str)
-    outcomes = runs.outcomes(spark, run, POLICY.as_of)
+    for path, key in ((run.events, ["event_id"]), (run.outcomes, ["task_id"]),
+                      (run.windows, ["project_id", "window_start"])):
+        sent = spark.read.parquet(path)
+        assert sent.count() == sent.select(*key).distinct().count()
+    assert spark.read.parquet(run.events).count() == exact.count()
+    assert _rows(runs.deduplicated_events(spark, run)) == _rows(exact.select(task_feed.EVENT_COLUMNS))
+    runs.catch_up(spark, run, POLICY.as_of)
     want = task_events.task_outcomes(exact, POLICY.as_of)
-    assert sorted(outcomes.collect(), key=str) == sorted(want.collect(), key=str)
-    return {r["task_id"]: r["outcome"] for r in outcomes.collect()}
+    found = runs.outcomes(spark, run)
+    assert _rows(found.select(want.columns)) == _rows(want)
+    assert _rows(runs.windows(spark, run)) == _rows(task_events.settled_windows(want))
+    return {r["task_id"]: r["outcome"] for r in found.collect()}
 
 
 def test_streams_over_batches_survive_a_restart_and_a_replay(spark, scratch_dir):
@@ -192,13 +201,16 @@ def test_streams_over_batches_survive_a_restart_and_a_replay(spark, scratch_dir)
             part.write.parquet(f"{folder}/{uuid.uuid4().hex}")
         _run_stages(spark, run, folder)
     _check_against_batch_rules(spark, run, events)
-    for stage in ("dedupe", "follow"):  # as if the last batch had never been committed
+    sent = [_rows(spark.read.parquet(p)) for p in (run.outcomes, run.windows)]
+    assert all(sent)
+    for stage in ("dedupe", "settling", "windows"):  # as if the last batch had never been committed
         commits = sorted((Path(run.checkpoint(stage)) / "commits").glob("[0-9]*"),
                          key=lambda p: int(p.name))
         commits[-1].unlink()
         commits[-1].with_name(f".{commits[-1].name}.crc").unlink()
     _run_stages(spark, run, folder)
     _check_against_batch_rules(spark, run, events)
+    assert sent == [_rows(spark.read.parquet(p)) for p in (run.outcomes, run.windows)]
 
 
 def test_late_misdated_and_differing_deliveries_settle_by_the_rules(spark, scratch_dir):
@@ -228,6 +240,9 @@ def test_late_misdated_and_differing_deliveries_settle_by_the_rules(spark, scrat
         _run_stages(spark, run, folder)
     assert _check_against_batch_rules(spark, run, events) == {
         1: "completed", 2: "failed", 3: "waiting", 4: "failed"}
+    # The stream has settled task 1 when its deadline passed, and not again six days later.
+    assert [r["outcome"] for r in spark.read.parquet(run.outcomes).where("task_id = 1").collect()] == [
+        "completed"]
 
 
 @pytest.mark.parametrize("name", ["dedupe_task_events_stream", "track_tasks_stream",
