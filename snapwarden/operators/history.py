@@ -9,7 +9,9 @@ many backups. Per-volume results that need only the extreme row use
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapwarden.functions.text import nonempty
@@ -45,6 +47,49 @@ def choose_backup_mode(backups: DataFrame, depth: int = 2) -> DataFrame:
     return recent.groupBy("volume_id").agg(F.bool_or(is_full()).alias("incremental"))
 
 
+def number_chains(backups: DataFrame, opens: Column, survives: Column | None = None) -> DataFrame:
+    """``backups`` plus ``chain``: how many rows of the volume for which ``opens`` holds have come
+    so far, itself included, in the order of ``created_at`` and ``id``. With ``survives``, also
+    ``outlived``: does a later row of the same chain survive?
+
+    Rows without a volume are one group, which may hold most of the table. They are dealt to tasks
+    by the hour. A table with a row for each hour says how many chains earlier hours have opened,
+    and whether an hour's last chain has a survivor in a later hour. It grows with the time that
+    the catalog spans, not with its rows, so it is broadcast.
+    """
+    at = F.struct("created_at", "id")
+    seconds = F.timestamp_diff("SECOND", ntz(datetime(1970, 1, 1)), F.col("created_at"))
+    hour = F.coalesce(F.floor(seconds / F.lit(3600)), F.lit(-2**40))
+    alive = F.lit(False) if survives is None else survives
+    rows = (backups.withColumn("_hour", F.when(F.col("volume_id").isNull(), hour))
+            .withColumn("_opens", opens).withColumn("_alive", alive))
+
+    hours = rows.where(F.col("volume_id").isNull()).groupBy("volume_id", "_hour").agg(
+        F.count_if("_opens").alias("_opened"), F.min(F.when(F.col("_opens"), at)).alias("first"),
+        F.min(F.when(F.col("_alive"), at)).alias("alive"))
+    in_order = Window.partitionBy("volume_id").orderBy("_hour")
+    goes_on = F.col("alive").isNotNull() & (F.col("first").isNull() | (F.col("alive") < F.col("first")))
+    entered = F.coalesce(F.sum("_opened").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    last_alive = F.max(F.when(goes_on, F.col("_hour"))).over(
+        Window.partitionBy("volume_id", "_entered"))
+    carried = (hours.withColumn("_entered", entered).withColumn("last_alive", last_alive)
+               .withColumn("_carried", F.lead("last_alive").over(in_order) > F.col("_hour"))
+               .select("_hour", "_opened", "_entered", "_carried"))
+
+    group = ["volume_id", "_hour"]
+    so_far = Window.partitionBy(*group).orderBy("created_at", "id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    numbered = rows.withColumn("_inside", F.count_if("_opens").over(so_far))
+    if survives is not None:
+        latest = F.max(F.when(F.col("_alive"), at)).over(Window.partitionBy(*group, "_inside"))
+        numbered = numbered.withColumn("_outlived", F.coalesce(latest > at, F.lit(False)))
+    chain = (F.col("_inside") + F.coalesce("_entered", F.lit(0))).cast("int").alias("chain")
+    later = F.coalesce(F.col("_carried") & (F.col("_inside") == F.col("_opened")), F.lit(False))
+    outlived = [] if survives is None else [(F.col("_outlived") | later).alias("outlived")]
+    kept = [c for c in backups.columns if c not in ("chain", "outlived")]
+    return numbered.join(F.broadcast(carried), "_hour", "left").select(*kept, chain, *outlived)
+
+
 def completed_chains(backups: DataFrame) -> DataFrame:
     """Completed catalog rows with their incremental chain.
 
@@ -53,9 +98,7 @@ def completed_chains(backups: DataFrame) -> DataFrame:
     are not part of any chain.
     """
     done = backups.where(F.col("backup_completed") == 1).withColumn("is_full", is_full())
-    chained = group_sequence(done, ["volume_id"], [F.col("created_at"), F.col("id")],
-                             {"chain": F.col("is_full").cast("int")})
-    return chained.withColumn("chain", F.col("chain").cast("int")).drop("seq")
+    return number_chains(done, F.col("is_full"))
 
 
 def last_good_backup(backups: DataFrame, as_of) -> DataFrame:

@@ -17,7 +17,7 @@ from snapwarden.functions.durations import (PART_NAMES, duration_cutoff, duratio
 from snapwarden.functions.times import ntz
 from snapwarden.operators.common import (floor_seconds_between, group_sequence, latest_by,
                                          left_join_nonnull, with_membership)
-from snapwarden.operators.history import is_full
+from snapwarden.operators.history import is_full, number_chains
 from snapwarden.policy import Policy
 
 # Remote statuses in which a backup may be deleted besides those contained in the word
@@ -104,20 +104,13 @@ def flag_held(dated: DataFrame) -> DataFrame:
     """``dated`` (catalog rows with their ``cutoff``) plus ``chain`` and ``held``.
 
     ``chain`` is the running count of the volume's completed fulls. An expired completed row
-    is held while the latest surviving completed row of its chain comes after it. Both are
-    windows over one shuffle by volume. Failed rows never hold a chain and are never held.
+    is held while a later completed row of its chain survives. Failed rows never hold a chain
+    and are never held.
     """
     completed = F.coalesce(F.col("backup_completed") == 1, F.lit(False))
     expired = F.coalesce(F.col("created_at") < F.col("cutoff"), F.lit(False))
-    chained = group_sequence(dated, ["volume_id"], [F.col("created_at"), F.col("id")],
-                             {"chain": (completed & is_full()).cast("int")})
-    at = F.struct("created_at", "id")
-    latest_alive = F.max(F.when(completed & ~expired, at)).over(
-        Window.partitionBy("volume_id", "chain"))
-    return (chained.withColumn("_latest_alive", latest_alive)
-            .select(*dated.columns, F.col("chain").cast("int").alias("chain"),
-                    (completed & expired & F.coalesce(F.col("_latest_alive") > at, F.lit(False)))
-                    .alias("held")))
+    return number_chains(dated, completed & is_full(), completed & ~expired).select(
+        *dated.columns, "chain", (completed & expired & F.col("outlived")).alias("held"))
 
 
 def retention_actions(expired: DataFrame, projects: DataFrame,
