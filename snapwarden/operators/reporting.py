@@ -208,9 +208,8 @@ def report_bodies(lines: DataFrame, header: DataFrame, policy: Policy) -> DataFr
         return F.coalesce(F.col(c).cast("string"), F.lit("n/a"))
 
     body = F.concat(
-        F.lit("<h3>"), stamp, F.lit("</h3>"),
-        F.lit("<h3>Project: "), F.coalesce(html_escape("project_name"), F.lit("")),
-        F.lit(" (ID: "), html_escape("project_id"), F.lit(")</h3>"),
+        F.lit("<h2>Backups of "), F.coalesce(html_escape("project_name"), F.lit("an unnamed project")),
+        F.lit("</h2><p>As of "), stamp, F.lit(" UTC, project "), html_escape("project_id"), F.lit("</p>"),
         F.lit("<h4>Backup gigabytes quota: limit "), num("quota_limit"),
         F.lit(" GB, in use "), num("in_use"), F.lit(" GB, reserved "), num("reserved"),
         F.lit(" GB, ratio "), ratio_text, F.lit(", band "),
