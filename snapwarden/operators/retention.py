@@ -198,7 +198,10 @@ def retention_forecast(spark: SparkSession, backups: DataFrame, servers: DataFra
         joined = backups.select("instance_id", "created_at",
                                 F.lit(None).cast("array<timestamp_ntz>").alias("_cutoffs"),
                                 F.lit(None).cast("boolean").alias("_has_override"))
-    default = F.transform(days_array, lambda d: duration_cutoff(d, policy.retention))
+    # The default's cutoffs are the same for every row: worked out once, then plain values.
+    defaults = spark.range(1).select(
+        F.transform(days_array, lambda d: duration_cutoff(d, policy.retention))).first()[0]
+    default = F.array(*[F.lit(None).cast("timestamp_ntz") if c is None else ntz(c) for c in defaults])
     cutoffs = F.when(F.col("_has_override").isNotNull(), F.col("_cutoffs")).otherwise(default)
     # Number of judged days (day before start included) on which the row is not yet expired.
     alive_days = F.size(F.filter(cutoffs, lambda c: ~F.coalesce(F.col("created_at") < c,
