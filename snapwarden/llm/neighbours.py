@@ -5,6 +5,11 @@ A query opens a window around its own projection on every line. Vectors inside t
 collide with it there. Windows widen step by step (virtual rehashing: no line is hashed anew)
 until enough vectors have collided on most lines; these are verified by their exact distance.
 
+How many are enough depends on the data: the more dimensions, the less a line tells. So each
+search first measures its recall on some of its queries against exact distances, and verifies a
+larger share until it reaches the recall asked for. If no share below 1 does, all vectors are
+verified, which is exact.
+
 Vectors are dealt to cells of bounded size, each with its own sorted arrays. Queries visit every
 cell in blocks, and the nearest of all cells are the result.
 """
@@ -27,11 +32,16 @@ LINES = 64
 COLLISIONS = 0.6
 #: Each step widens the windows by this factor.
 WIDEN = 1.2
-#: Windows widen until this share of a cell (or all of a small one) is to be verified.
-VERIFIED = 0.12
+#: Windows widen until this share of a cell (or all of a small one) is to be verified: the first
+#: share that reaches the recall asked for, or else all.
+VERIFIED = (0.06, 0.12, 0.25)
 LEAST_VERIFIED = 400
+#: Recall is measured on so many queries of a block.
+MEASURED = 48
+RECALL = 0.95
 
 _NEAR = "query_id long, vec_id long, score double"
+Found = list[tuple[np.ndarray, np.ndarray]]
 
 
 def usable(vectors: DataFrame, column: str = "embedding") -> DataFrame:
@@ -51,10 +61,44 @@ class Lines:
         self.order = np.argsort(spots, 0, kind="stable").T.astype(np.int32)
         self.spots = np.sort(spots, 0).T
 
-    def nearest(self, queries: np.ndarray, ids: np.ndarray, own: np.ndarray,
-                k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    def nearest(self, queries: np.ndarray, ids: np.ndarray, own: np.ndarray, k: int,
+                recall: float) -> Found:
         """For each query the rows of its nearest vectors found and their distances, ties by
         id; the vector whose id is the query's ``own`` is left out."""
+        some = np.unique(np.linspace(0, len(queries) - 1, MEASURED).astype(int))
+        exact = self.all_verified(queries[some], ids, own[some], k)
+        for share in VERIFIED if recall < 1 else ():
+            found = self.collided(queries[some], ids, own[some], k, share)
+            held = [np.isin(rows, near).mean() for (rows, _), (near, _) in
+                    zip(exact, found, strict=True) if len(rows)]
+            if not held or np.mean(held) >= recall:
+                return self.collided(queries, ids, own, k, share)
+        return self.all_verified(queries, ids, own, k)
+
+    def all_verified(self, queries: np.ndarray, ids: np.ndarray, own: np.ndarray, k: int) -> Found:
+        """The nearest of all vectors. A matrix product finds those that can be among them, give
+        or take its rounding; their distances are then worked out in full."""
+        squares, out = (self.vectors ** 2).sum(1), []
+        last = min(k, len(squares) - 1)
+        for low in range(0, len(queries), 256):
+            block = queries[low:low + 256]
+            size = (block ** 2).sum(1)[:, None]
+            far = squares - 2 * block @ self.vectors.T + size
+            reach = np.partition(far, last, 1)[:, last:last + 1] + 1e-9 * (size + squares.max())
+            out += [self.verified(np.flatnonzero(near), query, ids, own_id, k) for near, query, own_id
+                    in zip(far <= reach, block, own[low:low + 256], strict=True)]
+        return out
+
+    def verified(self, rows: np.ndarray, query: np.ndarray, ids: np.ndarray, own: int,
+                 k: int) -> tuple[np.ndarray, np.ndarray]:
+        rows = rows[ids[rows] != own]
+        far = np.sqrt(((self.vectors[rows] - query) ** 2).sum(1))
+        best = np.lexsort([ids[rows], far])[:k]
+        return rows[best], far[best]
+
+    def collided(self, queries: np.ndarray, ids: np.ndarray, own: np.ndarray, k: int,
+                 share: float) -> Found:
+        """The nearest of the first ``share`` of all vectors to collide on most lines."""
         n = len(self.vectors)
         spots, need = queries @ self.lines, math.ceil(COLLISIONS * LINES)
         quartiles = self.spots[:, [n // 4, 3 * n // 4]]
@@ -74,22 +118,21 @@ class Lines:
                 hits += np.bincount(np.concatenate(new), minlength=n)
                 low, high, radius = left, right, radius * WIDEN
                 close = np.flatnonzero(hits >= need)
-                if len(close) >= min(n, k + 1 + max(LEAST_VERIFIED, VERIFIED * n)):
+                if len(close) >= min(n, k + 1 + max(LEAST_VERIFIED, share * n)):
                     break
-            close = close[ids[close] != own_id]
-            far = np.sqrt(((self.vectors[close] - query) ** 2).sum(1))
-            best = np.lexsort([ids[close], far])[:k]
-            out.append((close[best], far[best]))
+            out.append(self.verified(close, query, ids, own_id, k))
         return out
 
 
 def nearest(queries: DataFrame, vectors: DataFrame, k: int = 10, id_column: str = "vec_id",
-            column: str = "embedding") -> DataFrame:
+            column: str = "embedding", recall: float = RECALL) -> DataFrame:
     """The ``k`` nearest vectors found for each query but itself: ``query_id``, ``rank`` from 1,
     ``vec_id`` and ``score``, the Euclidean distance in double precision.
 
     Vectors that are null, empty, zero or not finite take no part on either side, nor do rows
-    without an id. Ties go to the smaller id. A query with fewer candidates gets all of them.
+    without an id. Vectors of different lengths are not compared. Ties go to the smaller id. A
+    query with fewer candidates gets all of them. ``recall`` is the share of the true neighbours
+    to find, measured while searching; with 1 the result is exact.
     """
     spark = queries.sparkSession
     ship_package(spark)
@@ -104,7 +147,7 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 10, id_column: str
             return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()),
                              "score": pa.array([], pa.float64())})
         ids, own = found["id"].to_numpy(), asked["id"].to_numpy()
-        near = Lines(_matrix(found)).nearest(_matrix(asked), ids, own, k)
+        near = Lines(_matrix(found)).nearest(_matrix(asked), ids, own, k, recall)
         return pa.table({"query_id": np.repeat(own, [len(rows) for rows, _ in near]),
                          "vec_id": ids[np.concatenate([rows for rows, _ in near])],
                          "score": np.concatenate([far for _, far in near])})
@@ -113,8 +156,10 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 10, id_column: str
     every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
     every_cell = F.explode(F.sequence(F.lit(0), F.lit(cells - 1)).cast("array<bigint>")).alias("cell")
     mine = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block")
-    near = (vectors.select("id", "vector", spread, every_block).groupBy("cell", "block")
-            .cogroup(queries.select("id", "vector", every_cell, mine).groupBy("cell", "block"))
+    length = F.size("vector").alias("length")
+    near = (vectors.select("id", "vector", spread, every_block, length).groupBy("cell", "block", "length")
+            .cogroup(queries.select("id", "vector", every_cell, mine, length)
+                     .groupBy("cell", "block", "length"))
             .applyInArrow(search, _NEAR))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return (near.withColumn("rank", rank).where(F.col("rank") <= k)

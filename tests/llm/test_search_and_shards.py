@@ -5,6 +5,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from snapwarden.llm import decontamination, neighbours, slots
@@ -73,6 +74,40 @@ def test_neighbours_near_brute_force(spark):
     assert found[(found.query_id == 100) & (found["rank"] == 1)].vec_id.item() == 8
 
 
+@pytest.mark.parametrize("dimensions", [64, 256, 768])
+def test_neighbours_at_any_number_of_dimensions(dimensions):
+    random = np.random.default_rng(dimensions)
+    vectors, ids = random.normal(size=(6000, dimensions)), np.arange(6000)
+    asked = ids[::50]
+    lines = neighbours.Lines(vectors)
+    exact = lines.nearest(vectors[asked], ids, asked, 10, recall=1)
+    found = lines.nearest(vectors[asked], ids, asked, 10, recall=neighbours.RECALL)
+    hits = 0
+    for own, (rows, far), (near, _) in zip(asked, exact, found, strict=True):
+        plain = np.sqrt(((vectors - vectors[own]) ** 2).sum(1))
+        plain[own] = np.inf
+        assert [*rows] == [*np.argsort(plain, kind="stable")[:10]]
+        assert np.array_equal(far, plain[rows])
+        hits += np.isin(rows, near).sum()
+    assert hits >= 0.9 * 10 * len(asked)
+
+
+def test_exact_neighbours_of_copies_come_by_id():
+    vectors = np.repeat(np.random.default_rng(3).normal(size=(3, 30)) * 1e3, 500, 0)
+    ids = np.random.default_rng(4).permutation(1500)
+    lines = neighbours.Lines(vectors)
+    (rows, far), = lines.nearest(vectors[:1], ids, ids[:1], 10, recall=1)
+    others = sorted({*ids[:500].tolist()} - {int(ids[0])})
+    assert ids[rows].tolist() == others[:10] and not far.any()
+
+
+def test_vectors_of_different_lengths_are_not_compared(spark):
+    frame = spark.createDataFrame([(0, [1.0, 0.0, 0.0]), (1, [1.0, 1.0]), (2, [1.0, 1.0, 0.0])],
+                                  "vec_id long, embedding array<float>")
+    found = neighbours.nearest(frame, frame).collect()
+    assert {(r.query_id, r.vec_id, r.score) for r in found} == {(0, 2, 1.0), (2, 0, 1.0)}
+
+
 def test_few_candidates_are_all_returned(spark):
     frame = spark.createDataFrame([(k, [float(k), 1.0]) for k in range(4)],
                                   "vec_id long, embedding array<float>")
