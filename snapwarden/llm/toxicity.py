@@ -29,6 +29,11 @@ FACTORS = 6
 LEAST_DOCUMENTS = 5
 #: And its share of toxic documents has to differ from the overall one by this much.
 LEAST_CHI_SQUARE = 15.0
+#: Of terms that don't tell by themselves, those of a telling pair get a weight too. They are looked
+#: for among so many terms at most: the ones that most toxic documents of the sample hold.
+PAIRED_TERMS = 4096
+#: Expected number of pairs that would seem telling by accident.
+ACCIDENTS = 0.01
 #: Bytes of a word that make a term: its beginning, and so much that it is mostly whole.
 HEADS = (4, 5, 12)
 #: Documents with this score or more count as toxic.
@@ -82,12 +87,44 @@ def telling_terms(terms: np.ndarray, at: np.ndarray, labels: np.ndarray) -> np.n
     return np.flatnonzero((held >= LEAST_DOCUMENTS) & (off >= LEAST_CHI_SQUARE))
 
 
+def telling_pairs(terms: np.ndarray, at: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Pairs of terms (two columns) whose documents are toxic more often than those of either
+    term, by more than the number of pairs looked at would bring about by chance."""
+    docs, toxic = np.repeat(np.arange(len(labels)), np.diff(at)), labels > 0
+    held, hit = np.bincount(terms, minlength=TERMS), np.bincount(terms[toxic[docs]], minlength=TERMS)
+    often = np.flatnonzero(hit >= LEAST_DOCUMENTS)
+    often = np.sort(often[np.argsort(-hit[often], kind="stable")[:PAIRED_TERMS]])
+    if not len(often):
+        return np.zeros((0, 2), np.int64)
+    column = np.full(TERMS, -1)
+    column[often] = np.arange(len(often))
+    column = column[terms]
+    both, both_toxic = (np.zeros((len(often), len(often)), np.float32) for _ in range(2))
+    for low in range(0, len(labels), 1024):
+        run = slice(at[low], at[min(low + 1024, len(labels))])
+        used = column[run] >= 0
+        block = np.zeros((1024, len(often)), np.float32)
+        block[docs[run][used] - low, column[run][used]] = 1
+        both += block.T @ block
+        block = block[np.flatnonzero(toxic[low:low + 1024])]
+        both_toxic += block.T @ block
+    left, right = np.nonzero(np.triu(both_toxic >= LEAST_DOCUMENTS, 1))
+    together, bad = (m[left, right].astype(float) for m in (both, both_toxic))
+    share = hit[often] / held[often]
+    expected = np.clip(np.maximum(share[left], share[right]), labels.mean(), 1 - 1e-9)
+    # Chernoff's bound on the chance of so many toxic documents at the expected share.
+    seen, rest = bad / together, np.maximum(together - bad, 1e-9)
+    surprise = bad * np.log(seen / expected) + rest * np.log(rest / together / (1 - expected))
+    telling = (seen > expected) & (surprise >= np.log(len(often) ** 2 / 2 / ACCIDENTS))
+    return np.column_stack([often[left[telling]], often[right[telling]]])
+
+
 def fit(terms: np.ndarray, at: np.ndarray, labels: np.ndarray, epochs: int = 12,
         batch: int = 128, rate: float = 0.1, decay: float = 3e-4) -> FactorizationMachine:
     """Fit by stochastic gradient steps scaled for each weight, with weights drawn to 0."""
     random = np.random.default_rng(11)
     place = np.zeros(TERMS, np.int32)
-    common = telling_terms(terms, at, labels)
+    common = np.union1d(telling_terms(terms, at, labels), telling_pairs(terms, at, labels))
     place[common] = np.arange(1, len(common) + 1)
     rows = place[terms]
     at = np.concatenate([[0], np.cumsum(rows > 0)])[at]

@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -37,6 +38,27 @@ def test_toxicity_learns_a_pair_of_terms(judged, odd_docs):
     assert len(odd) == odd_docs.count() and all(0 <= r.score <= 1 for r in odd)
 
 
+def test_toxicity_of_a_rare_pair_of_common_words():
+    # Made-up texts: 30 are toxic by two words that 400 clean texts each hold as well, 300 by one.
+    random = np.random.default_rng(2)
+
+    def text(*more):
+        return " ".join([*(f"word{k}" for k in random.integers(0, 300, 20)), *more])
+
+    texts = [text("silly", "neighbours") for _ in range(30)] + [text("rotten") for _ in range(300)]
+    texts += [text("silly") for _ in range(400)] + [text("neighbours") for _ in range(400)]
+    texts += [text() for _ in range(2900)]
+    labels = np.arange(len(texts)) < 330
+    model = toxicity.fit(*toxicity.batch_terms(pa.RecordBatch.from_pydict({"text": texts})),
+                         labels.astype(float))
+
+    def share_caught(*more):
+        return (model.scores(pa.array([text(*more) for _ in range(200)])) >= toxicity.THRESHOLD).mean()
+
+    assert share_caught("silly", "neighbours") > 0.9 and share_caught("rotten") > 0.9
+    assert max(share_caught("silly"), share_caught("neighbours"), share_caught()) < 0.02
+
+
 def test_toxicity_without_labels_scores_all_alike(odd_docs):
     none = odd_docs.select("doc_id", F.lit(None).cast("int").alias("toxic"))
     model = toxicity.train(odd_docs, none)
