@@ -92,6 +92,31 @@ def test_quality_set_by_the_source_alone(judged):
     assert held.agg(right).first()[0] > 0.95
 
 
+def test_a_rare_kind_of_page_enters_the_exchange(spark):
+    # Made-up pages: bars mark bad texts; 8 unlabelled ones come from a source without any label.
+    rows = []
+    for k in range(3000):
+        source = "rare" if k % 375 == 374 else f"s{k % 6}"
+        bad = source in ("rare", "s4", "s5")
+        rows.append((k, (" | " if bad else " ").join(f"word{(k * 31 + j * 17) % 200}" for j in range(20)),
+                     "en", source, int(not bad) if k < 374 else None))
+    pages = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, "
+                                        "quality int").repartition(2)
+    model = quality.train(pages.drop("quality"), pages.select("doc_id", "quality"), taught_rows=60)
+    asked = pa.RecordBatch.from_pydict({"text": [rows[0][1]] * 2, "lang": ["en"] * 2,
+                                        "source": ["rare", "never seen"]})
+    rare, unseen = quality.logits(model.views[1], quality.metadata_view(asked))
+    assert rare < unseen - 0.5
+
+
+def test_quality_without_labels_or_documents(judged):
+    docs = judged.drop("toxic", "quality")
+    none = judged.select("doc_id", F.lit(None).cast("int").alias("quality"))
+    assert quality.score(docs, quality.train(docs, none)).count() == docs.count()
+    empty = docs.where("false")
+    assert quality.score(empty, quality.train(empty, none)).count() == 0
+
+
 def test_language_model_equals_direct_counting(odd_docs, no_docs):
     texts = {r.doc_id: [*WORDS.findall(re.sub("[A-Z]", lambda m: m[0].lower(), r.text or "")), None]
              for r in odd_docs.collect()}
