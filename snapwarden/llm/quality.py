@@ -29,7 +29,7 @@ ROUNDS = 4
 #: In each round a view labels so many documents for the other at most. This bounds what is
 #: learned from; all unlabelled documents are judged to choose them.
 TAUGHT_ROWS = 1_200
-SURE = 0.9
+SURE = 0.97
 #: The choice is made in so many groups first, and then among those they chose.
 GROUPS = 64
 
