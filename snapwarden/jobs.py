@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from snapwarden.functions.text import short_backup_id
 from snapwarden.functions.times import ntz
-from snapwarden.operators import (access, capacity, history, inventory, lifecycle, reporting,
-                                  restores, retention, task_events)
+from snapwarden.operators import (access, audits, capacity, history, inventory, lifecycle,
+                                  reporting, restores, retention, task_events)
 from snapwarden.operators.common import with_membership
 from snapwarden.plans import (backup_cycle, load_forecast, outbox, reports, retention_sweep,
                               whole_cycle)
@@ -453,6 +453,19 @@ def stuck_deletions(spark, data_dir, policy=STANDARD_POLICY) -> DataFrame:
     return retention.stuck_deletions(decided, t.remote_backups, t.api_log)
 
 
+def retention_preflight(spark, data_dir) -> DataFrame:
+    """Whether the snapshots that a retention sweep relies on are complete."""
+    t = _t(spark, data_dir)
+    return audits.snapshot_completeness(t.backups, t.servers, t.remote_backups)
+
+
+def leaked_backups(spark, data_dir) -> DataFrame:
+    """Stored backups that the service made and will never delete."""
+    t = _t(spark, data_dir)
+    return audits.leaked_backups(t.remote_backups, t.backups, t.projects, t.tasks, t.api_log,
+                                 t.volumes)
+
+
 # --- reports --------------------------------------------------------------------------
 
 def report_due(spark, data_dir, policy=STANDARD_POLICY) -> DataFrame:
@@ -641,6 +654,13 @@ def compare_timeouts(spark, data_dir, policy=STANDARD_POLICY) -> DataFrame:
                                         CANDIDATE_TIMEOUTS)
 
 
+def concurrent_backups(spark, data_dir, policy=STANDARD_POLICY) -> DataFrame:
+    """Per hour, how many backups run at the same time."""
+    events = _feed_events(spark, data_dir)
+    outcomes = task_events.task_outcomes(events, policy.as_of, TASK_TIMEOUT_SECONDS)
+    return task_events.concurrent_backups(events, outcomes, policy.as_of)
+
+
 def stuck_wip_age(spark, data_dir, policy=STANDARD_POLICY) -> DataFrame:
     """WIP tasks with the age of their last status event from the feed."""
     return task_events.stuck_wip_age(_t(spark, data_dir).tasks, _feed_events(spark, data_dir),

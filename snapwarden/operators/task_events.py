@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapwarden.functions.times import ntz
@@ -150,3 +150,42 @@ def stuck_wip_age(tasks: DataFrame, events: DataFrame, as_of: datetime) -> DataF
     age_us = F.timestamp_diff("MICROSECOND", F.col("last_event_at"), ntz(as_of))
     return (wip.join(last, "id", "left")
             .withColumn("age_seconds", F.floor(age_us / F.lit(1000000)).cast("long")))
+
+
+def concurrent_backups(events: DataFrame, outcomes: DataFrame, as_of: datetime) -> DataFrame:
+    """Per clock hour, how many backups start, and run at once at the peak and on average.
+
+    A backup runs from its task's first ``creating`` event until the task settles, or until
+    ``as_of`` while it waits. Runs are cut at full minutes, and running totals are taken within
+    each minute, so the busiest hour spreads over 60 groups. A run rarely spans more than a few
+    minutes, as tasks time out. A run that ends as another starts doesn't overlap it.
+    """
+    epoch, minute, hour = ntz(datetime(1970, 1, 1)), F.lit(60_000_000), F.lit(3_600_000_000)
+
+    def micros(col: Column) -> Column:
+        return F.timestamp_diff("MICROSECOND", epoch, col)
+
+    begun = (events.where(F.col("status") == "creating").groupBy("task_id")
+             .agg(micros(F.min("ts")).alias("start")))
+    runs = (begun.join(outcomes.select("task_id", micros(F.coalesce("settled_at", ntz(as_of)))
+                                       .alias("end")), "task_id")
+            .where(F.col("start") < F.col("end")))
+    start, end, at = F.col("start"), F.col("end"), F.col("minute")
+    cut = runs.select("start", "end", F.explode(F.sequence(
+        start - F.pmod(start, minute), end - 1, minute)).alias("minute"))
+    left, right = F.greatest(start, at), F.least(end, at + minute)
+    steps = cut.select("minute", F.explode(F.array(
+        F.struct(left.alias("at"), F.lit(1).alias("step"), (right - left).alias("lasted"),
+                 (start >= at).cast("int").alias("started")),
+        F.struct(right.alias("at"), F.lit(-1).alias("step"), F.lit(0).cast("long").alias("lasted"),
+                 F.lit(0).alias("started")))).alias("s")).select("minute", "s.*")
+    moments = steps.groupBy("minute", "at").agg(
+        *[F.sum(c).alias(c) for c in ("step", "lasted", "started")])
+    running = F.sum("step").over(Window.partitionBy("minute").orderBy("at").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow))
+    return (moments.withColumn("running", running)
+            .groupBy((at - F.pmod(at, hour)).alias("hour"))
+            .agg(F.sum("started").alias("started_count"), F.max("running").alias("peak_running"),
+                 (F.sum("lasted") / F.lit(3.6e9)).alias("mean_running"))
+            .select(F.timestamp_add("MICROSECOND", F.col("hour"), epoch).alias("hour_start"),
+                    "started_count", "peak_running", "mean_running"))

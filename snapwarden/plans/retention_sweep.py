@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapwarden.operators.audits import snapshot_completeness
 from snapwarden.operators.retention import (attach_retention, deletion_order, flag_held,
                                             retention_actions)
 from snapwarden.policy import Policy
@@ -68,3 +69,19 @@ def commit_retention(backups: DataFrame, sweep: DataFrame, out_dir: str) -> dict
     dropped = written.where(F.col("action") == "drop_row").select("id")
     catalog_path = write_snapshot(delete_rows(backups, dropped), f"{out_dir}/backups")
     return {"decisions": decisions, "delete_requests": requests_path, "backups": catalog_path}
+
+
+class IncompleteSnapshot(ValueError):
+    """A snapshot lacks so much of what the catalog names that a sweep would do harm."""
+
+
+def run_retention(backups: DataFrame, servers: DataFrame, projects: DataFrame,
+                  remote_backups: DataFrame, policy: Policy, out_dir: str) -> dict[str, str]:
+    """Plan a sweep and write its outputs, but only if the server and backup snapshots are
+    complete; otherwise nothing is written and :class:`IncompleteSnapshot` says what is missing."""
+    found = snapshot_completeness(backups, servers, remote_backups).where(~F.col("complete"))
+    missing = [f"{r.snapshot} lacks {r.missing_ids} of {r.named_ids} ids" for r in found.collect()]
+    if missing:
+        raise IncompleteSnapshot("; ".join(missing))
+    sweep = plan_retention(backups, servers, projects, remote_backups, policy)
+    return commit_retention(backups, sweep, out_dir)
