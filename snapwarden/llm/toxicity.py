@@ -32,6 +32,9 @@ LEAST_CHI_SQUARE = 15.0
 #: Of terms that don't tell by themselves, those of a telling pair get a weight too. They are looked
 #: for among so many terms at most: the ones that most toxic documents of the sample hold.
 PAIRED_TERMS = 4096
+#: So many of them are paired with all others at once, and so many documents looked at, which
+#: bounds the memory of the fit.
+STRIP_TERMS, RUN_DOCUMENTS = 256, 1024
 #: Expected number of pairs that would seem telling by accident.
 ACCIDENTS = 0.01
 #: Bytes of a word that make a term: its beginning, and so much that it is mostly whole.
@@ -78,10 +81,26 @@ def batch_terms(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return distinct_terms(*hashed_terms(batch.column("text")), TERMS)
 
 
+def runs(at: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
+    """Runs of documents: which documents, which terms, and each term's document in the run."""
+    for low in range(0, len(at) - 1, RUN_DOCUMENTS):
+        firsts = at[low:low + RUN_DOCUMENTS + 1]
+        yield (slice(low, low + len(firsts) - 1), slice(firsts[0], firsts[-1]),
+               np.repeat(np.arange(len(firsts) - 1), np.diff(firsts)))
+
+
+def holders(terms: np.ndarray, at: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many documents hold each term, and the sum of their labels."""
+    held, hit = np.zeros(TERMS, np.int64), np.zeros(TERMS)
+    for docs, found, doc in runs(at):
+        held += np.bincount(terms[found], minlength=TERMS)
+        hit += np.bincount(terms[found], labels[docs][doc], TERMS)
+    return held, hit
+
+
 def telling_terms(terms: np.ndarray, at: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Terms that enough documents hold and whose share of toxic documents is no accident."""
-    toxic = np.repeat(labels, np.diff(at))
-    held, hit = np.bincount(terms, minlength=TERMS), np.bincount(terms, toxic, TERMS)
+    held, hit = holders(terms, at, labels)
     share = np.clip(labels.mean(), 1e-3, 1 - 1e-3) if len(labels) else 0.5
     off = (hit - held * share) ** 2 / np.maximum(held * share * (1 - share), 1e-9)
     return np.flatnonzero((held >= LEAST_DOCUMENTS) & (off >= LEAST_CHI_SQUARE))
@@ -90,33 +109,43 @@ def telling_terms(terms: np.ndarray, at: np.ndarray, labels: np.ndarray) -> np.n
 def telling_pairs(terms: np.ndarray, at: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Pairs of terms (two columns) whose documents are toxic more often than those of either
     term, by more than the number of pairs looked at would bring about by chance."""
-    docs, toxic = np.repeat(np.arange(len(labels)), np.diff(at)), labels > 0
-    held, hit = np.bincount(terms, minlength=TERMS), np.bincount(terms[toxic[docs]], minlength=TERMS)
+    toxic = labels > 0
+    held, hit = holders(terms, at, toxic)
     often = np.flatnonzero(hit >= LEAST_DOCUMENTS)
     often = np.sort(often[np.argsort(-hit[often], kind="stable")[:PAIRED_TERMS]])
-    if not len(often):
-        return np.zeros((0, 2), np.int64)
-    column = np.full(TERMS, -1)
+    column = np.full(TERMS, -1, np.int32)
     column[often] = np.arange(len(often))
-    column = column[terms]
-    both, both_toxic = (np.zeros((len(often), len(often)), np.float32) for _ in range(2))
-    for low in range(0, len(labels), 1024):
-        run = slice(at[low], at[min(low + 1024, len(labels))])
-        used = column[run] >= 0
-        block = np.zeros((1024, len(often)), np.float32)
-        block[docs[run][used] - low, column[run][used]] = 1
-        both += block.T @ block
-        block = block[np.flatnonzero(toxic[low:low + 1024])]
-        both_toxic += block.T @ block
-    left, right = np.nonzero(np.triu(both_toxic >= LEAST_DOCUMENTS, 1))
-    together, bad = (m[left, right].astype(float) for m in (both, both_toxic))
     share = hit[often] / held[often]
-    expected = np.clip(np.maximum(share[left], share[right]), labels.mean(), 1 - 1e-9)
-    # Chernoff's bound on the chance of so many toxic documents at the expected share.
-    seen, rest = bad / together, np.maximum(together - bad, 1e-9)
-    surprise = bad * np.log(seen / expected) + rest * np.log(rest / together / (1 - expected))
-    telling = (seen > expected) & (surprise >= np.log(len(often) ** 2 / 2 / ACCIDENTS))
-    return np.column_stack([often[left[telling]], often[right[telling]]])
+    pairs = [np.zeros((0, 2), np.int64)]
+    for low in range(0, len(often), STRIP_TERMS):
+        both, both_toxic = held_together(terms, at, toxic, column - low, len(often) - low)
+        left, right = np.nonzero(np.triu(both_toxic >= LEAST_DOCUMENTS, 1))
+        together, bad = (m[left, right].astype(float) for m in (both, both_toxic))
+        left, right = left + low, right + low
+        expected = np.clip(np.maximum(share[left], share[right]), labels.mean(), 1 - 1e-9)
+        # Chernoff's bound on the chance of so many toxic documents at the expected share.
+        seen, rest = bad / together, np.maximum(together - bad, 1e-9)
+        surprise = bad * np.log(seen / expected) + rest * np.log(rest / together / (1 - expected))
+        telling = (seen > expected) & (surprise >= np.log(len(often) ** 2 / 2 / ACCIDENTS))
+        pairs.append(np.column_stack([often[left[telling]], often[right[telling]]]))
+    return np.concatenate(pairs)
+
+
+def held_together(terms: np.ndarray, at: np.ndarray, toxic: np.ndarray, column: np.ndarray,
+                  columns: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many documents, and how many toxic ones, hold both a term of the first columns (a
+    row each) and one of any column. Terms whose ``column`` is negative don't count."""
+    rows = min(STRIP_TERMS, columns)
+    both, both_toxic = (np.zeros((rows, columns), np.float32) for _ in range(2))
+    for docs, found, doc in runs(at):
+        place = column[terms[found]]
+        used = place >= 0
+        block = np.zeros((docs.stop - docs.start, columns), np.float32)
+        block[doc[used], place[used]] = 1
+        both += block[:, :rows].T @ block
+        block = block[toxic[docs]]
+        both_toxic += block[:, :rows].T @ block
+    return both, both_toxic
 
 
 def fit(terms: np.ndarray, at: np.ndarray, labels: np.ndarray, epochs: int = 12,
@@ -126,9 +155,12 @@ def fit(terms: np.ndarray, at: np.ndarray, labels: np.ndarray, epochs: int = 12,
     place = np.zeros(TERMS, np.int32)
     common = np.union1d(telling_terms(terms, at, labels), telling_pairs(terms, at, labels))
     place[common] = np.arange(1, len(common) + 1)
-    rows = place[terms]
-    at = np.concatenate([[0], np.cumsum(rows > 0)])[at]
-    rows, size = rows[rows > 0], len(common) + 1
+    rows, sizes = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+    for docs, found, doc in runs(at):
+        known = place[terms[found]]
+        rows.append(known[known > 0])
+        sizes.append(np.bincount(doc[known > 0], minlength=docs.stop - docs.start))
+    rows, at, size = np.concatenate(rows), np.cumsum(np.concatenate(sizes)), len(common) + 1
     share = np.clip(labels.mean(), 0.001, 0.999) if len(labels) else 0.5
     model = FactorizationMachine(place, float(np.log(share / (1 - share))), np.zeros(size),
                                  random.normal(0, 0.01, (size, FACTORS)))

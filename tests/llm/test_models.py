@@ -2,6 +2,7 @@
 
 import math
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -59,6 +60,25 @@ def test_toxicity_of_a_rare_pair_of_common_words():
     assert max(share_caught("silly"), share_caught("neighbours"), share_caught()) < 0.02
 
 
+def test_telling_pairs_among_many_terms_fit_in_little_memory():
+    # Made-up documents of 600 terms each; terms 7 and 3990 tell only together.
+    random = np.random.default_rng(5)
+    docs = [set(random.integers(10, 3980, 600)) for _ in range(3000)]
+    labels = np.arange(3000) % 10 == 0
+    for k, doc in enumerate(docs):
+        doc.update([7, 3990] if k % 20 == 0 else [[7], [3990], []][k % 3] if k % 10 else [])
+    terms = np.concatenate([sorted(doc) for doc in docs]).astype(np.int32)
+    at = np.concatenate([[0], np.cumsum([len(doc) for doc in docs])])
+    tracemalloc.start()
+    try:
+        pairs = toxicity.telling_pairs(terms, at, labels.astype(float))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert pairs.tolist() == [[7, 3990]]
+    assert peak < 150e6
+
+
 def test_toxicity_without_labels_scores_all_alike(odd_docs):
     none = odd_docs.select("doc_id", F.lit(None).cast("int").alias("toxic"))
     model = toxicity.train(odd_docs, none)
